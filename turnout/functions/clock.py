@@ -60,7 +60,7 @@ def minute_of(ms) -> Column:
 def weekday_name(ms) -> Column:
     """English weekday; 1970-01-01 was a Thursday (index 3 from Monday)."""
     index = F.pmod(day_number(ms) + 3, F.lit(7)) + 1
-    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAY_NAMES]), index.cast("int"))
+    return F.when(_col(ms).isNotNull(), F.element_at(F.array(*[F.lit(d) for d in WEEKDAY_NAMES]), index.cast("int")))
 
 
 def month_number(ms) -> Column:
@@ -68,7 +68,9 @@ def month_number(ms) -> Column:
 
 
 def month_name(ms) -> Column:
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), month_number(ms))
+    return F.when(
+        _col(ms).isNotNull(), F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), month_number(ms))
+    )
 
 
 def hh_mm(ms) -> Column:
