@@ -132,9 +132,9 @@ def responses_by_event(spark: SparkSession, base: str) -> DataFrame:
 
 RESPONSES_BY_EVENT_SQL = """
 SELECT event.event_id AS event_id,
-       arg_min(event.event_name, (mtime, rsvp_id)) AS name,
-       arg_min(event.time, (mtime, rsvp_id)) AS time,
-       arg_min("group".group_country, (mtime, rsvp_id)) AS country,
+       arg_min({'v': event.event_name}, (mtime, rsvp_id)).v AS name,
+       arg_min({'v': event.time}, (mtime, rsvp_id)).v AS time,
+       arg_min({'v': "group".group_country}, (mtime, rsvp_id)).v AS country,
        count(*) AS responses
 FROM rsvp_feed WHERE event.event_id IS NOT NULL GROUP BY 1
 """
@@ -148,8 +148,8 @@ def top_events_by_country(spark: SparkSession, base: str) -> DataFrame:
 TOP_EVENTS_BY_COUNTRY_SQL = """
 WITH e AS (
   SELECT event.event_id AS event_id,
-         arg_min(event.event_name, (mtime, rsvp_id)) AS name,
-         arg_min("group".group_country, (mtime, rsvp_id)) AS country,
+         arg_min({'v': event.event_name}, (mtime, rsvp_id)).v AS name,
+         arg_min({'v': "group".group_country}, (mtime, rsvp_id)).v AS country,
          count(*) AS responses
   FROM rsvp_feed WHERE "group" IS NOT NULL AND event.event_id IS NOT NULL GROUP BY 1),
 r AS (SELECT *, row_number() OVER (PARTITION BY country ORDER BY responses DESC, name ASC NULLS LAST, event_id) AS rank
@@ -222,8 +222,8 @@ WITH m AS (
   FROM rsvp_feed WHERE "group" IS NOT NULL AND event.event_id IS NOT NULL),
 x AS (SELECT m.*, minute - k AS start FROM m, range(0, 60) AS t(k)),
 e AS (SELECT start, event_id, count(*) AS responses,
-             arg_min(name, (mtime, rsvp_id)) AS name, arg_min(time, (mtime, rsvp_id)) AS time,
-             arg_min(country, (mtime, rsvp_id)) AS country
+             arg_min({'v': name}, (mtime, rsvp_id)).v AS name, arg_min({'v': time}, (mtime, rsvp_id)).v AS time,
+             arg_min({'v': country}, (mtime, rsvp_id)).v AS country
       FROM x GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY start, country
                                    ORDER BY responses DESC, name ASC NULLS LAST, event_id) AS rank

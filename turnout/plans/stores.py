@@ -126,10 +126,10 @@ def store_feed_messages(spark: SparkSession, base: str, out: str | None = None)
 
 STORE_FEED_MESSAGES_SQL = """
 WITH m AS (
-  SELECT rsvp_id, arg_max(mtime, mtime) AS mtime, arg_max(response, mtime) AS response,
-         arg_max(event.event_id, mtime) AS event_id, arg_max("group".group_id, mtime) AS group_id,
-         arg_max(member.member_id, mtime) AS member_id, arg_max("group".group_lat, mtime) AS location_lat,
-         arg_max("group".group_lon, mtime) AS location_lon
+  SELECT rsvp_id, arg_max({'v': mtime}, mtime).v AS mtime, arg_max({'v': response}, mtime).v AS response,
+         arg_max({'v': event.event_id}, mtime).v AS event_id, arg_max({'v': "group".group_id}, mtime).v AS group_id,
+         arg_max({'v': member.member_id}, mtime).v AS member_id, arg_max({'v': "group".group_lat}, mtime).v AS location_lat,
+         arg_max({'v': "group".group_lon}, mtime).v AS location_lon
   FROM rsvp_feed WHERE "group" IS NOT NULL GROUP BY rsvp_id)
 SELECT rsvp_id, mtime, response, event_id, group_id, member_id, location_lat, location_lon,
        CAST(NULL AS VARCHAR) AS week_day FROM m
