@@ -4,8 +4,6 @@ Upstream documents are decoded against these with unknown fields ignored;
 missing fields decode as null.
 """
 
-from pyspark.sql.types import StructType
-
 RSVP_EVENT = "STRUCT<event_id: STRING, event_name: STRING, event_url: STRING, time: BIGINT>"
 RSVP_MEMBER = (
     "STRUCT<member_id: BIGINT, member_name: STRING, photo: STRING, "
@@ -40,7 +38,12 @@ GROUP_DOC = (
     f"group_photo {PHOTO}"
 )
 
-GROUP_COLUMNS = [f.name for f in StructType.fromDDL(GROUP_DOC).fields]
+# Top-level fields of a group document, in order.
+GROUP_COLUMNS = [
+    "id", "name", "link", "urlname", "description", "created", "city", "country",
+    "localized_country_name", "state", "join_mode", "visibility", "lat", "lon", "members",
+    "organizer", "who", "timezone", "category", "group_photo",
+]
 
 EVENT_VENUE = (
     "STRUCT<id: BIGINT, name: STRING, city: STRING, country: STRING, localized_country_name: STRING, "
