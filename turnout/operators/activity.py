@@ -270,27 +270,41 @@ def minute_counts(feed: DataFrame) -> DataFrame:
     )
 
 
-def hour_window_counts(minutes: DataFrame, window_minutes: int = 60) -> DataFrame:
-    """Rolls minute counts up into hour windows starting at every whole minute."""
+def hour_window_counts(minutes: DataFrame, window_minutes: int = 60, min_responses: int | None = None) -> DataFrame:
+    """Rolls minute counts up into hour windows starting at every whole minute.
+
+    The expanded rows carry only longs (count and earliest minute), so the
+    roll-up is a hash aggregation.  A window's earliest message lies in its
+    earliest minute, whose details are joined back afterwards, and only for
+    windows kept by ``min_responses`` (count strictly above it).
+    """
     starts = F.sequence(F.col("minute") - (window_minutes - 1), F.col("minute"))
-    return (
-        minutes.select("event_id", "responses", "first", F.explode(starts).alias("start"))
+    rolled = (
+        minutes.select("event_id", "minute", "responses", F.explode(starts).alias("start"))
         .groupBy("start", "event_id")
-        .agg(F.sum("responses").alias("responses"), F.min("first").alias("first"))
-        .select(
-            F.timestamp_millis((F.col("start") + window_minutes) * 60_000).alias("window_end"),
-            "event_id",
-            F.col("first.name").alias("name"),
-            F.col("first.time").alias("time"),
-            F.col("first.country").alias("country"),
-            F.col("responses").cast("bigint").alias("responses"),
-        )
+        .agg(F.sum("responses").cast("bigint").alias("responses"), F.min("minute").alias("first_minute"))
+    )
+    if min_responses is not None:
+        rolled = rolled.where(F.col("responses") > min_responses)
+    details = minutes.select(
+        F.col("event_id").alias("_event_id"), F.col("minute").alias("_minute"), F.col("first").alias("_first")
+    )
+    joined = rolled.join(
+        details, (F.col("event_id") == F.col("_event_id")) & (F.col("first_minute") == F.col("_minute"))
+    )
+    return joined.select(
+        F.timestamp_millis((F.col("start") + window_minutes) * 60_000).alias("window_end"),
+        "event_id",
+        F.col("_first.name").alias("name"),
+        F.col("_first.time").alias("time"),
+        F.col("_first.country").alias("country"),
+        "responses",
     )
 
 
 def trending(feed: DataFrame, n: int = 5, window_minutes: int = 60) -> DataFrame:
     """Top ``n`` events per hour window (sliding by a minute) and country."""
-    counts = hour_window_counts(minute_counts(feed), window_minutes)
+    counts = hour_window_counts(minute_counts(feed), window_minutes, min_responses=1)
     return rank_events(counts, ["window_end", "country"], n).select(
         "window_end", "country", "rank", "event_id", "name", "time", "responses"
     )
