@@ -157,14 +157,20 @@ def train_attendance_boosted(spark: SparkSession, base: str, out: str | None = N
     return _report(spark, model, train, test, path, "attendance-boosted").select("label", "prediction")
 
 
-def score_attendance(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Score every event of 2016-07-01..2016-07-02 with the saved forest; store the predictions."""
+def score_attendance(spark: SparkSession, base: str, out: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Score every event of 2016-07-01..2016-07-02 with the saved forest; store the predictions.
+
+    ``model_path`` is the model folder written by :func:`train_attendance_forest`
+    (``<out>/model``); without it the forest is trained and saved first.
+    """
     path = out or work_path(spark, "attendance-score")
     events = _events(spark, base)
-    rows = _complete_training(spark, base, FOREST_RANGE)
-    model, _, _ = _train(spark, rows, "forest")
-    model.write().overwrite().save(f"{path}/model")
-    loaded = PipelineModel.load(f"{path}/model")
+    if model_path is None:
+        rows = _complete_training(spark, base, FOREST_RANGE)
+        model, _, _ = _train(spark, rows, "forest")
+        model_path = f"{path}/model"
+        model.write().overwrite().save(model_path)
+    loaded = PipelineModel.load(model_path)
     predictions = prediction.predict_attendance(events, loaded, *SCORE_RANGE)
     write_table(predictions, f"{path}/predictions")
     stored = spark.read.parquet(f"{path}/predictions")
