@@ -15,7 +15,7 @@ from turnout.functions.clock import event_local_fields, is_known_zone, rsvp_loca
 from turnout.functions.ranking import broadcast_if_small
 from turnout.operators.tables import latest_per_key, patch, pending_rsvps, stale_groups
 from turnout.schemas import ENRICHMENT_FIELDS, EVENT_STORE_COLUMNS, GROUP_COLUMNS
-from turnout.sources.documents import event_list_ok, explode_event_lists, parse_event_payloads, parse_group_payloads
+from turnout.sources.documents import event_lists, parse_event_payloads, parse_group_payloads
 
 
 # ---------------------------------------------------------------- RSVPs
@@ -344,9 +344,12 @@ def backfill_group_events(
     stamped with ``version``.
     """
     stale = stale_groups(groups).drop("events_extract")
-    lists = event_list_ok(past_catalog).join(stale.select(F.col("urlname")), "urlname", "left_semi")
-    stamped = lists.where(F.col("list_ok")).select("urlname")
-    elements = explode_event_lists(lists.where(F.col("list_ok")).drop("list_ok")).where(F.col("event.id").isNotNull())
+    wanted = past_catalog.join(stale.select(F.col("urlname")), "urlname", "left_semi")
+    lists = event_lists(wanted).where(F.col("list_ok")).persist()
+    stamped = lists.select("urlname")
+    elements = lists.select("urlname", F.posexplode("events").alias("position", "event")).where(
+        F.col("event.id").isNotNull()
+    )
     newest = latest_per_key(
         elements.select(F.col("event.id").alias("_id"), "urlname", "position", "event"),
         "_id",
