@@ -268,3 +268,38 @@ def test_alert_limit_follows_settings_history(spark):
     )
     got = [r.limit for r in activity.apply_limit(counts, settings).orderBy("window_end").collect()]
     assert got == [5, 8, 5]
+
+
+def test_purge_outputs_partition_the_table(spark):
+    from turnout.operators import enrich
+
+    base = data_dir("odd")
+    rsvps = spark.read.parquet(f"{base}/rsvp_store.parquet")
+    kept, removed = enrich.purge_orphans(
+        rsvps, spark.read.parquet(f"{base}/event_store.parquet"), spark.read.parquet(f"{base}/event_catalog.parquet")
+    )
+    kept_ids = {r.rsvp_id for r in kept.select("rsvp_id").collect()}
+    removed_ids = {r.rsvp_id for r in removed.select("rsvp_id").collect()}
+    assert not kept_ids & removed_ids
+    assert kept_ids | removed_ids == {r.rsvp_id for r in rsvps.select("rsvp_id").collect()}
+    assert kept.count() + removed.count() == rsvps.count()
+
+
+def test_patch_is_idempotent(spark):
+    base = data_dir("sf0.001")
+    events = spark.read.parquet(f"{base}/event_store.parquet")
+    changes = events.select("id", (F.col("yes_rsvp_count") + 1).alias("yes_rsvp_count")).where("id < '3'")
+    once = tables.patch(events, changes, "id", ["yes_rsvp_count"])
+    twice = tables.patch(once, changes, "id", ["yes_rsvp_count"])
+    assert sorted(once.select("id", "yes_rsvp_count").collect()) == sorted(twice.select("id", "yes_rsvp_count").collect())
+    assert once.count() == events.count()
+
+
+def test_enrichment_keeps_every_rsvp(spark):
+    from turnout.operators import enrich
+
+    base = data_dir("odd")
+    rsvps = spark.read.parquet(f"{base}/rsvp_store.parquet")
+    out = enrich.enrich_rsvps(rsvps, spark.read.parquet(f"{base}/group_store.parquet"))
+    assert out.count() == rsvps.count()
+    assert out.columns == rsvps.columns
