@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
-from turnout.plans import dashboard, models, stores
+from turnout.plans import browse, dashboard, models, stores
 
 CASES = [
     (dashboard.country_counters, dashboard.COUNTRY_COUNTERS_SQL),
@@ -23,6 +23,11 @@ CASES = [
     (dashboard.latest_trending, dashboard.LATEST_TRENDING_SQL),
     (dashboard.search_trending, dashboard.SEARCH_TRENDING_SQL),
     (dashboard.response_rate, dashboard.RESPONSE_RATE_SQL),
+    (browse.browse_groups, browse.BROWSE_GROUPS_SQL),
+    (browse.browse_events, browse.BROWSE_EVENTS_SQL),
+    (browse.browse_total_hits, browse.BROWSE_TOTAL_HITS_SQL),
+    (browse.group_country_facet, browse.GROUP_COUNTRY_FACET_SQL),
+    (browse.event_country_facet, browse.EVENT_COUNTRY_FACET_SQL),
     (stores.pending_rsvps, stores.PENDING_RSVPS_SQL),
     (stores.stale_groups, stores.STALE_GROUPS_SQL),
     (stores.lookup_events, stores.LOOKUP_EVENTS_SQL),
