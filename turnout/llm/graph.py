@@ -8,28 +8,30 @@ from pyspark.sql import functions as F
 from turnout.llm.common import checkpointed
 
 
-def pair_cells(rows: DataFrame, key: str, member: str, size: int) -> DataFrame:
+def pair_cells(rows: DataFrame, size: int, members: DataFrame) -> DataFrame:
     """Bring rows of equal ``key`` together, in cells of about ``2 * size`` rows at most.
 
-    Returns ``left`` and ``right``, arrays of ``member``.  Every two rows of a key meet in exactly
-    one cell: either both are in its ``left`` and ``right`` is empty, or one is in each.  A key of
-    more than ``size`` rows is cut into parts and every two parts make a cell, so one frequent key
-    is spread over many tasks.  Keys of a single row are dropped before anything is gathered.
+    ``rows`` has ``key`` and ``id``, ``members`` one row for each ``id``.  Returns ``key`` and the
+    members as ``left`` and ``right``.  Every two ids of a key meet in exactly one cell: either both
+    are in its ``left`` and ``right`` is empty, or one is in each.  A key of more than ``size`` rows is
+    cut into parts and every two parts make a cell, so one frequent key is spread over many tasks.
+    Keys of a single row are dropped before anything else is joined to them.
     """
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    part = F.pmod(F.xxhash64(member), F.col("_parts"))
+    counts = rows.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     cells = (
-        rows.join(counts.select(key, F.ceil(F.col("_n") / size).alias("_parts")), key)
-        .select(key, member, part.alias("_part"), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_other"))
-        .select(key, member, F.least("_part", "_other").alias("_a"), F.greatest("_part", "_other").alias("_b"), "_part")
+        rows.join(counts.select("key", F.ceil(F.col("_n") / size).alias("_parts")), "key")
+        .withColumn("_part", F.pmod(F.xxhash64("id"), "_parts"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        .select("key", "id", "_part", F.least("_part", "_other").alias("_a"), F.greatest("_part", "_other").alias("_b"))
     )
-    here = F.when(F.col("_part") == F.col("_a"), F.col(member))
-    there = F.when(F.col("_part") != F.col("_a"), F.col(member))
+    member, first = F.struct(*members.columns), F.col("_part") == F.col("_a")
+    left, right = F.size("left"), F.size("right")
     return (
-        cells.groupBy(key, "_a", "_b")
-        .agg(F.collect_list(here).alias("left"), F.collect_list(there).alias("right"))
-        .where((F.size("left") + F.size("right") > 1) & ((F.col("_a") == F.col("_b")) | ((F.size("left") > 0) & (F.size("right") > 0))))
-        .select("left", "right")
+        cells.join(members, "id")
+        .groupBy("key", "_a", "_b")
+        .agg(F.collect_list(F.when(first, member)).alias("left"), F.collect_list(F.when(~first, member)).alias("right"))
+        .where(F.when(F.col("_a") == F.col("_b"), left > 1).otherwise((left > 0) & (right > 0)))
+        .select("key", "left", "right")
     )
 
 

@@ -101,10 +101,8 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4, cel
         return pd.Series([signed(fingerprint(t, shingle)) for t in texts], dtype="int64")
 
     prints = checkpointed(docs.select("doc_id", simhash("text").alias("print")))
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first")).where("first is not null")
-    rows = distinct.select(
-        F.struct("print", "first").alias("member"), F.explode(block_keys(F.col("print"), max_distance)).alias("key")
-    )
+    distinct = checkpointed(prints.groupBy("print").agg(F.min("doc_id").alias("id")).where("id is not null"))
+    rows = distinct.select("id", F.explode(block_keys(F.col("print"), max_distance)).alias("key"))
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -112,14 +110,14 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4, cel
             for left, right in zip(batch["left"], batch["right"], strict=True):
                 members = [*left, *right]
                 bits = np.array([m["print"] for m in members], np.int64).view(np.uint64)
-                ids = np.array([m["first"] for m in members], np.int64)
+                ids = np.array([m["id"] for m in members], np.int64)
                 ends += [(ids[group].min(), i) for group in reachable(bits, max_distance) if len(group) > 1 for i in ids[group]]
             yield pd.DataFrame(ends, columns=["a", "b"], dtype="int64")
 
-    found = pair_cells(rows, "key", "member", cell_rows).mapInPandas(links, "a long, b long")
+    found = pair_cells(rows, cell_rows, distinct).mapInPandas(links, "a long, b long")
     groups = connected_components(found)
-    named = distinct.join(groups, F.col("first") == F.col("node"), "left").select(
-        F.col("print").alias("_print"), F.coalesce("component", "first").alias("component_id")
+    named = distinct.join(groups, F.col("id") == F.col("node"), "left").select(
+        F.col("print").alias("_print"), F.coalesce("component", "id").alias("component_id")
     )
     return prints.join(named, F.col("print") == F.col("_print"), "left").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
