@@ -22,6 +22,7 @@ from turnout.llm.common import word_blocks
 
 SEED = 5
 ODD = np.uint64(0x9E3779B97F4A7C15)
+NO_ID = -(1 << 63)  # stands for a null doc_id
 
 
 @lru_cache(1 << 17)
@@ -80,17 +81,19 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     What one task already sees repeated is not sent to the joins again, so a passage that many
     documents share adds a row or two for each batch of documents and no task gathers all of it.
     """
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")).repartition("doc_id", "text_id")
+    # Ids that can't be null keep Spark from filtering each use of this table apart: one shuffle serves all three.
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
+    texts = docs.select(doc_id, "text", F.xxhash64("text").alias("text_id")).repartition("doc_id", "text_id")
     content = ["text_id", F.crc32(F.col("text").cast("binary")).alias("crc"), F.octet_length("text").alias("size")]
     own = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), *content[1:])
     first = own.groupBy("text_id", "crc", "size").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = own.join(first, ["text_id", "crc", "size"]).where("first < doc_id").select("doc_id", "text_id").distinct()
+    copies = own.join(first, ["text_id", "crc", "size"]).where("first < doc_id").select("doc_id", "text_id", F.lit(True).alias("copy")).distinct()
 
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text_id, text in zip(batch["doc_id"], batch["text_id"], batch["text"], strict=True):
-                hashes = word_hashes(text)
+            for doc, text_id, text, copy in zip(batch["doc_id"], batch["text_id"], batch["text"], batch["copy"], strict=True):
+                hashes = word_hashes(None if copy is True or doc == NO_ID else text)
                 at = np.unique(anchors(hashes, window))
                 rows.append((doc, text_id, runs(hashes, SEED)[at] if len(at) else np.zeros(0, np.uint64), at))
             table = gathered(rows)
@@ -112,7 +115,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text, starts, copy in zip(batch["doc_id"].astype(object), batch["text"], batch["starts"], batch["copy"], strict=True):
+            for doc, text, starts, copy in zip(batch["doc_id"], batch["text"], batch["starts"], batch["copy"], strict=True):
                 words = [w for block in word_blocks(encoded(text)) for w in block]
                 n = len(words)
                 if copy is True and n >= window:
@@ -123,15 +126,14 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                     np.add.at(change, starts + window, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(change[:n]) == 0)]
                 new = b" ".join(words)
-                rows.append((None if pd.isna(doc) else doc, new.decode("utf-8", "replace"), n, n - len(words), hashlib.sha256(new).hexdigest()))
-            yield pd.DataFrame(rows, columns=["doc_id", "text", "n_words", "n_removed", "kept_sha256"])
+                rows.append((None if doc == NO_ID else doc, new.decode("utf-8", "replace"), n, n - len(words), hashlib.sha256(new).hexdigest()))
+            yield pd.DataFrame(rows, columns=["doc_id", "text", "n_words", "n_removed", "kept_sha256"]).astype({"doc_id": "Int64"})
 
     row = "doc_id long, text_id long, key long, at long, known boolean"
     same = Window.partitionBy(F.when(F.col("known"), F.xxhash64("doc_id", "at")).otherwise(F.col("key")), "known")
     ids = ["doc_id", "text_id"]
     shared = (
-        texts.where("doc_id is not null")
-        .join(copies, ids, "left_anti")
+        texts.join(copies, ids, "left")
         .mapInPandas(seeds, row)
         .withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)})
         .where("known or low < high")
@@ -146,7 +148,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         .groupBy(*ids)
         .agg(F.collect_list("at").alias("starts"))
     )
-    found = starts.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
+    found = starts.withColumn("copy", F.lit(False)).unionByName(copies, allowMissingColumns=True)
     return texts.join(found, ids, "left").mapInPandas(
         kept, "doc_id long, text string, n_words long, n_removed long, kept_sha256 string"
     )
