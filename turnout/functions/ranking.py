@@ -1,24 +1,10 @@
-"""Ordering helpers: positions, pages and bounded broadcasts."""
+"""Ordering helpers: positions and pages."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count a dimension may have and still be broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the table is proven small.
-
-    Counts the (already pruned) table; beyond ``max_rows`` the join is left to
-    the planner, which shuffles both sides and splits hot keys adaptively.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def page(df: DataFrame, order: list[Column], page_number: int, size: int, position: str = "position") -> DataFrame:
     """One page of a sorted table with its overall positions.

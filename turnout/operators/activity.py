@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.functions.ranking import broadcast_if_small
 
 DEFAULT_ALERT_LIMIT = 5
 LIMIT_SETTING = "MESSAGES_PER_MINUTE"
@@ -97,11 +96,8 @@ def top_places(counters: DataFrame, key: str = "country", n: int = 10) -> DataFr
 
 
 def with_country_name(df: DataFrame, countries: DataFrame, code: str, name: str = "display_name") -> DataFrame:
-    """Display name of a country code, matched upper-cased; unknown codes stay as they are.
-
-    The country list has a fixed size, checked before it is broadcast.
-    """
-    names = broadcast_if_small(countries.select(F.col("alpha2").alias("_alpha2"), F.col("name").alias("_name")), 100_000)
+    """Display name of a country code, matched upper-cased; unknown codes stay as they are."""
+    names = countries.select(F.col("alpha2").alias("_alpha2"), F.col("name").alias("_name"))
     joined = df.join(names, F.upper(df[code]) == F.col("_alpha2"), "left")
     return joined.withColumn(name, F.coalesce(F.col("_name"), F.col(code))).drop("_alpha2", "_name")
 
@@ -192,7 +188,7 @@ def apply_limit(counts: DataFrame, settings: DataFrame | None, default: int = DE
     """
     if settings is None:
         return counts.withColumn("limit", F.lit(default))
-    limits = broadcast_if_small(alert_limits(settings), 100_000)
+    limits = alert_limits(settings)
     cond = (counts["window_end"] >= limits["valid_from"]) & (
         limits["valid_to"].isNull() | (counts["window_end"] < limits["valid_to"])
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.clock import in_day_range
-from turnout.functions.ranking import broadcast_if_small, with_positions
+from turnout.functions.ranking import with_positions
 from turnout.operators.tables import latest_per_key
 
 DEFAULT_K = 10
@@ -53,7 +53,7 @@ def topic_vocabulary(topics: DataFrame) -> DataFrame:
 
 def topic_indices(topics: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per group: ``size`` (vocabulary size) and ascending vocabulary ``indices`` of its topics."""
-    vocab = broadcast_if_small(vocabulary)
+    vocab = vocabulary
     exploded = topics.select("id", F.explode("topics").alias("urlkey")).join(vocab, "urlkey")
     per_group = exploded.groupBy("id").agg(F.array_sort(F.collect_list("index")).alias("indices"))
     out = topics.select("id").join(per_group, "id", "left").withColumn(
@@ -99,8 +99,8 @@ def assign_clusters(topics: DataFrame, vocabulary: DataFrame, centres: DataFrame
     norms = [0.0] * k
     for r in norms_rows:
         norms[r.clusterId] = float(r.n)
-    vocab = broadcast_if_small(vocabulary)
-    weights = broadcast_if_small(centres)
+    vocab = vocabulary
+    weights = centres
     exploded = topics.select("id", F.explode("topics").alias("urlkey")).join(vocab, "urlkey")
     dots = (
         exploded.join(weights, "index")

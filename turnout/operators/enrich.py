@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.clock import event_local_fields, is_known_zone, rsvp_local_fields, in_day_range
-from turnout.functions.ranking import broadcast_if_small
 from turnout.operators.tables import latest_per_key, patch, pending_rsvps, stale_groups
 from turnout.schemas import ENRICHMENT_FIELDS, EVENT_STORE_COLUMNS, GROUP_COLUMNS
 from turnout.sources.documents import event_lists, parse_event_payloads, parse_group_payloads
@@ -49,7 +48,7 @@ def enrich_rsvps(rsvps: DataFrame, groups: DataFrame) -> DataFrame:
 
     Joined by ``group.group_id``; every RSVP is kept.
     """
-    facts = broadcast_if_small(_group_facts(groups))
+    facts = _group_facts(groups)
     joined = rsvps.join(facts, F.col("group.group_id") == F.col("_gid"), "left")
     fields = enrichment_columns(F.col("mtime"), F.col("_members"), F.col("_lcn"), F.col("_zone"))
     out = joined.drop(*[c for c in ENRICHMENT_FIELDS if c in rsvps.columns])
@@ -65,7 +64,7 @@ def latest_feed_rsvps(feed: DataFrame) -> DataFrame:
 
 def rsvp_local_time(rsvps: DataFrame, groups: DataFrame) -> DataFrame:
     """Each RSVP's time in its group's named zone; adds ``zone`` and the three clock fields."""
-    zones = broadcast_if_small(groups.select(F.col("id").alias("_gid"), F.col("timezone").alias("zone")))
+    zones = groups.select(F.col("id").alias("_gid"), F.col("timezone").alias("zone"))
     joined = rsvps.join(zones, F.col("group.group_id") == F.col("_gid"), "left").drop("_gid")
     for name, value in rsvp_local_fields(F.col("mtime"), F.col("zone")).items():
         joined = joined.withColumn(name, value)
@@ -217,13 +216,11 @@ def repair_rsvps(rsvps: DataFrame, events: DataFrame) -> DataFrame:
     recomputed rows (all RSVP columns, new values).
     """
     wanted = events.join(pending_event_ids(rsvps), F.col("id") == F.col("_eid"), "left_semi")
-    facts = broadcast_if_small(
-        wanted.select(
-            F.col("id").alias("_ev"),
-            F.col("group.members").alias("_members"),
-            F.col("group.localized_country_name").alias("_lcn"),
-            F.col("group.timezone").alias("_zone"),
-        )
+    facts = wanted.select(
+        F.col("id").alias("_ev"),
+        F.col("group.members").alias("_members"),
+        F.col("group.localized_country_name").alias("_lcn"),
+        F.col("group.timezone").alias("_zone"),
     )
     joined = rsvps.join(facts, F.col("event.event_id") == F.col("_ev"))
     fields = enrichment_columns(F.col("mtime"), F.col("_members"), F.col("_lcn"), F.col("_zone"))
@@ -248,7 +245,7 @@ def purge_orphans(rsvps: DataFrame, events: DataFrame, catalog: DataFrame) -> tu
     Every RSVP of an orphan event is removed, pending or not; removed rows
     carry ``reason = "missing_event"`` so they can be restored.
     """
-    orphans = broadcast_if_small(orphan_event_ids(rsvps, events, catalog))
+    orphans = orphan_event_ids(rsvps, events, catalog)
     cond = F.col("event.event_id") == F.col("_eid")
     kept = rsvps.join(orphans, cond, "left_anti")
     removed = rsvps.join(orphans, cond, "left_semi").withColumn("reason", F.lit("missing_event"))
@@ -265,7 +262,7 @@ def repair_and_purge(rsvps: DataFrame, events: DataFrame, catalog: DataFrame) ->
       that is neither stored nor upstream; removed.
     * ``kept``: every other row, unchanged.
 
-    Removed rows keep their key and have null enrichment fields.
+    Removed rows are returned as they were, so that they can be restored.
     """
     pending_ids = pending_event_ids(rsvps)
     stored = events.join(pending_ids, F.col("id") == F.col("_eid"), "left_semi").select(
@@ -282,7 +279,7 @@ def repair_and_purge(rsvps: DataFrame, events: DataFrame, catalog: DataFrame) ->
         F.lit(None).cast("string").alias("_lcn"),
         F.lit(None).cast("string").alias("_zone"),
     )
-    actions = broadcast_if_small(stored.unionByName(orphans))
+    actions = stored.unionByName(orphans)
     joined = rsvps.join(actions, F.col("event.event_id") == F.col("_ev"), "left")
     known = is_known_zone(F.col("_zone"))
     status = (
@@ -296,9 +293,7 @@ def repair_and_purge(rsvps: DataFrame, events: DataFrame, catalog: DataFrame) ->
     for name in ENRICHMENT_FIELDS:
         out = out.withColumn(
             name,
-            F.when(F.col("status") == "repaired", fields[name])
-            .when(F.col("status") == "kept", F.col(name))
-            .otherwise(F.lit(None).cast(rsvps.schema[name].dataType)),
+            F.when(F.col("status") == "repaired", fields[name]).otherwise(F.col(name)),
         )
     return out.drop("_ev", "_kind", "_members", "_lcn", "_zone")
 

@@ -66,10 +66,11 @@ def delete_keys(target: DataFrame, keys_df: DataFrame, key: str | Sequence[str])
 def lookup(df: DataFrame, key: str, ids: DataFrame, id_column: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` equals some id in ``ids``; unknown ids yield nothing.
 
-    A semi join: repeated ids never repeat rows.
+    A semi join: repeated ids never repeat rows.  Ids are made distinct before
+    the shuffle, so a frequent one is no burden.
     """
     id_column = id_column or key
-    wanted = ids.select(F.col(id_column).alias("_id")).where(F.col("_id").isNotNull())
+    wanted = ids.select(F.col(id_column).alias("_id")).where(F.col("_id").isNotNull()).distinct()
     return df.join(wanted, df[key] == wanted["_id"], "left_semi")
 
 

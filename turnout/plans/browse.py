@@ -14,10 +14,12 @@ PAGE_SIZE = 10
 FACET_SIZE = 20
 
 
-def browse_groups(spark: SparkSession, base: str) -> DataFrame:
-    """Second page of United States groups by members, largest first."""
-    shown = browse.browse(read_table(spark, base, "group_store"), "localized_country_name", BROWSE_COUNTRY,
-                          "members", False, 2, PAGE_SIZE)
+def browse_groups(
+    spark: SparkSession, base: str, country: str | None = BROWSE_COUNTRY, sort: str = "members",
+    ascending: bool = False, page: int = 2, size: int = PAGE_SIZE,
+) -> DataFrame:
+    """One page of a country's groups in the order of a field; by default the second by members, largest first."""
+    shown = browse.browse(read_table(spark, base, "group_store"), "localized_country_name", country, sort, ascending, page, size)
     return shown.select(F.col("position").cast("int"), "id", "name", "members")
 
 
@@ -29,10 +31,12 @@ WHERE position BETWEEN 11 AND 20
 """
 
 
-def browse_events(spark: SparkSession, base: str) -> DataFrame:
-    """First page of United States events by yes count, largest first."""
-    shown = browse.browse(read_table(spark, base, "event_store"), "group.localized_country_name", BROWSE_COUNTRY,
-                          "yes_rsvp_count", False, 1, PAGE_SIZE)
+def browse_events(
+    spark: SparkSession, base: str, country: str | None = BROWSE_COUNTRY, sort: str = "yes_rsvp_count",
+    ascending: bool = False, page: int = 1, size: int = PAGE_SIZE,
+) -> DataFrame:
+    """One page of a country's events in the order of a field; by default the first by yes count, largest first."""
+    shown = browse.browse(read_table(spark, base, "event_store"), "group.localized_country_name", country, sort, ascending, page, size)
     return shown.select(F.col("position").cast("int"), "id", "name", "yes_rsvp_count")
 
 
@@ -44,9 +48,9 @@ WHERE position BETWEEN 1 AND 10
 """
 
 
-def browse_total_hits(spark: SparkSession, base: str) -> DataFrame:
-    """Number of stored United States groups before paging."""
-    return browse.total_hits(read_table(spark, base, "group_store"), "localized_country_name", BROWSE_COUNTRY)
+def browse_total_hits(spark: SparkSession, base: str, country: str | None = BROWSE_COUNTRY) -> DataFrame:
+    """Number of a country's stored groups before paging."""
+    return browse.total_hits(read_table(spark, base, "group_store"), "localized_country_name", country)
 
 
 BROWSE_TOTAL_HITS_SQL = """

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from turnout.functions.ranking import page
 from turnout.operators import clustering, prediction
 from turnout.operators.tables import patch
-from turnout.session import work_path
+from turnout.session import work_path, work_root
 from turnout.sources.tables import read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -133,7 +135,8 @@ def train_attendance_forest(spark: SparkSession, base: str, out: str | None = No
     model, train, test = _train(spark, rows, "forest")
     path = out or work_path(spark, "attendance-forest")
     model.write().overwrite().save(f"{path}/model")
-    log.info("attendance forest:\n%s", prediction.describe_model(model))
+    model.write().overwrite().save(saved_forest(spark, base))
+    print(prediction.describe_model(model))
     return _report(spark, model, train, test, path, "attendance-forest").select("id", "label", "prediction")
 
 
@@ -157,25 +160,38 @@ def train_attendance_boosted(spark: SparkSession, base: str, out: str | None = N
     return _report(spark, model, train, test, path, "attendance-boosted").select("label", "prediction")
 
 
-def score_attendance(spark: SparkSession, base: str, out: str | None = None, model_path: str | None = None) -> DataFrame:
-    """Score every event of 2016-07-01..2016-07-02 with the saved forest; store the predictions.
+def saved_forest(spark: SparkSession, base: str) -> str:
+    """Where the latest forest trained on the tables of ``base`` is kept."""
+    return f"{work_root(spark)}/turnout/models/{hashlib.sha256(base.encode()).hexdigest()[:16]}/attendance-forest"
 
-    ``model_path`` is the model folder written by :func:`train_attendance_forest`
-    (``<out>/model``); without it the forest is trained and saved first.
+
+def load_forest(spark: SparkSession, base: str) -> PipelineModel:
+    """The saved forest; trained first if there is none yet."""
+    path = saved_forest(spark, base)
+    try:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        train_attendance_forest(spark, base)
+    return PipelineModel.load(path)
+
+
+def score_attendance(
+    spark: SparkSession, base: str, out: str | None = None, model_path: str | None = None,
+    start: str = SCORE_RANGE[0], end: str = SCORE_RANGE[1],
+) -> DataFrame:
+    """Score every event from ``start`` to ``end`` with the saved forest and store the predictions on the events.
+
+    ``model_path`` names another model folder than the one that
+    :func:`train_attendance_forest` keeps up to date for these tables.
     """
     path = out or work_path(spark, "attendance-score")
     events = _events(spark, base)
-    if model_path is None:
-        rows = _complete_training(spark, base, FOREST_RANGE)
-        model, _, _ = _train(spark, rows, "forest")
-        model_path = f"{path}/model"
-        model.write().overwrite().save(model_path)
-    loaded = PipelineModel.load(model_path)
-    predictions = prediction.predict_attendance(events, loaded, *SCORE_RANGE)
-    write_table(predictions, f"{path}/predictions")
+    model = PipelineModel.load(model_path) if model_path else load_forest(spark, base)
+    write_table(prediction.predict_attendance(events, model, start, end), f"{path}/predictions")
     stored = spark.read.parquet(f"{path}/predictions")
-    if out:
-        write_table(patch(events, stored, "id", ["prediction_yes"]), table_path(out, "event_store"))
+    write_table(patch(events, stored, "id", ["prediction_yes"]), table_path(path, "event_store"))
     return stored
 
 

@@ -1,8 +1,8 @@
 """Jobs that keep the RSVP, group and event tables complete and current.
 
-Each job returns its report as a DataFrame.  Given ``out``, it also writes the
-updated tables as new Parquet datasets under that folder (never over the
-tables it read).
+Each job returns its report as a DataFrame and writes the updated tables as new
+Parquet datasets under ``out``, by default a new folder in the session's work
+folder (never over the tables it read).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from turnout.operators import enrich, tables
 from turnout.schemas import ENRICHMENT_FIELDS
+from turnout.session import work_path
 from turnout.sources import documents
 from turnout.sources.tables import read_table, table_path, write_table
 
@@ -21,10 +22,10 @@ RECONCILE_DAYS = 10
 EXTRACT_VERSION = 2
 
 
-def _write(out: str | None, **named: DataFrame) -> None:
-    if out:
-        for name, df in named.items():
-            write_table(df, table_path(out, name))
+def _write(spark: SparkSession, out: str | None, job: str, **named: DataFrame) -> None:
+    out = out or work_path(spark, job)
+    for name, df in named.items():
+        write_table(df, table_path(out, name))
 
 
 # ---------------------------------------------------------------- lookups
@@ -120,7 +121,7 @@ def rsvp_local_time(spark: SparkSession, base: str) -> DataFrame:
 def store_feed_messages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merge typed feed messages into the RSVP table; the newest message of each RSVP wins."""
     merged = tables.store_messages(read_table(spark, base, "rsvp_store"), read_table(spark, base, "rsvp_feed").drop("received_at"))
-    _write(out, rsvp_store=merged)
+    _write(spark, out, "store_feed_messages", rsvp_store=merged)
     return tables.flat_rsvps(merged)
 
 
@@ -153,11 +154,13 @@ def backfill_pending_rsvps(spark: SparkSession, base: str, out: str | None = Non
     events = read_table(spark, base, "event_store")
     patched, new_groups = enrich.backfill_rsvps(rsvps, groups, read_table(spark, base, "group_catalog"))
     all_groups = enrich.add_groups(groups, new_groups)
-    if out:
-        new_events = enrich.discover_events(
-            tables.pending_rsvps(rsvps), events, all_groups, read_table(spark, base, "event_catalog")
-        )
-        _write(out, rsvp_store=patched, group_store=all_groups, event_store=enrich.add_events(events, new_events))
+    new_events = enrich.discover_events(
+        tables.pending_rsvps(rsvps), events, all_groups, read_table(spark, base, "event_catalog")
+    )
+    _write(
+        spark, out, "backfill_pending_rsvps",
+        rsvp_store=patched, group_store=all_groups, event_store=enrich.add_events(events, new_events),
+    )
     return patched.select("rsvp_id", *ENRICHMENT_FIELDS)
 
 
@@ -174,7 +177,7 @@ def purge_orphan_rsvps(spark: SparkSession, base: str, out: str | None = None) -
         read_table(spark, base, "event_store"),
         read_table(spark, base, "event_catalog"),
     )
-    _write(out, rsvp_store=kept, removed_rsvps=removed)
+    _write(spark, out, "purge_orphan_rsvps", rsvp_store=kept, removed_rsvps=removed)
     return removed.select("rsvp_id", F.col("event.event_id").alias("event_id"), "reason")
 
 
@@ -194,10 +197,12 @@ def repair_and_purge_rsvps(spark: SparkSession, base: str, out: str | None = Non
         read_table(spark, base, "event_store"),
         read_table(spark, base, "event_catalog"),
     )
-    if out:
-        removed = F.col("status").isin("bad_zone", "missing_event")
-        _write(out, rsvp_store=result.where(~removed).drop("status"), removed_rsvps=result.where(removed))
-    return result.select("rsvp_id", "status", *ENRICHMENT_FIELDS)
+    removed = F.col("status").isin("bad_zone", "missing_event")
+    _write(
+        spark, out, "repair_and_purge_rsvps",
+        rsvp_store=result.where(~removed).drop("status"), removed_rsvps=result.where(removed),
+    )
+    return result.select("rsvp_id", "status", *(F.when(~removed, F.col(c)).alias(c) for c in ENRICHMENT_FIELDS))
 
 
 # ---------------------------------------------------------------- groups and events
@@ -207,7 +212,7 @@ def discover_missing_groups(spark: SparkSession, base: str, out: str | None = No
     """Groups referenced by RSVPs but not stored, loaded from the upstream catalogue."""
     groups = read_table(spark, base, "group_store")
     found = enrich.discover_groups(read_table(spark, base, "rsvp_feed"), groups, read_table(spark, base, "group_catalog"))
-    _write(out, group_store=enrich.add_groups(groups, found))
+    _write(spark, out, "discover_missing_groups", group_store=enrich.add_groups(groups, found))
     return found.select("id", "urlname", "name", "members", "country", "timezone", "lat", "lon")
 
 
@@ -220,7 +225,7 @@ def discover_missing_events(spark: SparkSession, base: str, out: str | None = No
         read_table(spark, base, "group_store"),
         read_table(spark, base, "event_catalog"),
     )
-    _write(out, event_store=enrich.add_events(events, found))
+    _write(spark, out, "discover_missing_events", event_store=enrich.add_events(events, found))
     return found.select(
         "id", "payload_id", "group_id", "name", "time", "utc_offset", "yes_rsvp_count",
         "month", "week_day", "local_time", "local_hour",
@@ -245,20 +250,21 @@ def backfill_group_events(spark: SparkSession, base: str, out: str | None = None
     """Backfill past events of groups not yet at extract version 2 and stamp those groups."""
     groups = read_table(spark, base, "group_store")
     events, stamped = enrich.backfill_group_events(groups, read_table(spark, base, "past_event_catalog"), EXTRACT_VERSION)
-    if out:
-        _write(
-            out,
-            event_store=enrich.add_events(read_table(spark, base, "event_store"), events),
-            group_store=enrich.stamp_groups(groups, stamped, EXTRACT_VERSION),
-        )
+    _write(
+        spark, out, "backfill_group_events",
+        event_store=enrich.add_events(read_table(spark, base, "event_store"), events),
+        group_store=enrich.stamp_groups(groups, stamped, EXTRACT_VERSION),
+    )
     return events.select("id", F.col("group.id").alias("group_id"), "name", "time", "utc_offset", "yes_rsvp_count")
 
 
-def reconcile_yes_counts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Replace stored yes counts of the last ten days' events with final upstream counts."""
+def reconcile_yes_counts(
+    spark: SparkSession, base: str, out: str | None = None, as_of: str = RECONCILE_AS_OF, days: int = RECONCILE_DAYS
+) -> DataFrame:
+    """Replace stored yes counts of the events of the ``days`` before ``as_of`` with final upstream counts."""
     events = read_table(spark, base, "event_store")
-    changes = enrich.reconcile_counts(events, read_table(spark, base, "event_catalog"), RECONCILE_AS_OF, RECONCILE_DAYS)
-    _write(out, event_store=enrich.apply_counts(events, changes))
+    changes = enrich.reconcile_counts(events, read_table(spark, base, "event_catalog"), as_of, days)
+    _write(spark, out, "reconcile_yes_counts", event_store=enrich.apply_counts(events, changes))
     return changes
 
 
@@ -291,7 +297,7 @@ def parse_group_payloads(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_event_payloads(spark: SparkSession, base: str) -> DataFrame:
     """Decode fetched upstream event documents with their stub group."""
-    parsed = documents.parse_event_payloads(read_table(spark, base, "event_catalog").dropDuplicates(["requested_id"]))
+    parsed = documents.parse_event_payloads(read_table(spark, base, "event_catalog"))
     return parsed.select(
         "requested_id", "ok",
         F.col("event.id").alias("id"), F.col("event.name").alias("name"),

@@ -29,15 +29,17 @@ def read_table(spark: SparkSession, base: str, name: str, exclude: tuple[str, ..
 def read_stream(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
     """The files of a stored table as an unbounded stream.
 
-    New files landing under ``base`` with the table's name are picked up as
-    they arrive; the declared schema is required for file streams.
+    A table stored as a folder of part files is followed as files land in it.
+    A table that is a single file can't be a stream's path itself, so its
+    parent folder is read for files of that name.  The declared schema is
+    required for file streams.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 64)
-        .parquet(base)
-    )
+    path = table_path(base, name)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
+    if any(file.endswith(f"/{name}.parquet") for file in files):
+        return stream.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+    return stream.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
