@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.session import work_path
+
 MARK, END = b"WARC/1.", "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
@@ -44,6 +46,10 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 1000, date:
         .where("n > 1")
         .select("digest", "stored")
     )
+    # Written out first, so that its true size decides whether the pages must be shuffled to join it.
+    repeated = work_path(pages.sparkSession, "repeated-payloads")
+    stored.write.parquet(repeated)
+    stored = pages.sparkSession.read.parquet(repeated)
     revisit = F.col("page_id") < F.col("stored")
     body = F.concat(F.lit(HTTP), F.when(revisit, "").otherwise(F.col("html")))
     record = F.concat(
