@@ -23,6 +23,11 @@ CASES = [
     (dashboard.latest_trending, dashboard.LATEST_TRENDING_SQL),
     (dashboard.search_trending, dashboard.SEARCH_TRENDING_SQL),
     (dashboard.response_rate, dashboard.RESPONSE_RATE_SQL),
+    (dashboard.member_activity, dashboard.MEMBER_ACTIVITY_SQL),
+    (dashboard.event_response_timeline, dashboard.EVENT_RESPONSE_TIMELINE_SQL),
+    (dashboard.weekly_response_profile, dashboard.WEEKLY_RESPONSE_PROFILE_SQL),
+    (stores.rsvp_store_compaction, stores.RSVP_STORE_COMPACTION_SQL),
+    (models.prediction_accuracy, models.PREDICTION_ACCURACY_SQL),
     (browse.browse_groups, browse.BROWSE_GROUPS_SQL),
     (browse.browse_events, browse.BROWSE_EVENTS_SQL),
     (browse.browse_total_hits, browse.BROWSE_TOTAL_HITS_SQL),

@@ -245,6 +245,38 @@ def response_rate(feed: DataFrame) -> DataFrame:
     )
 
 
+def member_activity(feed: DataFrame) -> DataFrame:
+    """Per member: responses, the share of yes answers and the number of distinct events.
+
+    Counted per member and event first, so that a heavy responder's rows never meet in one task.
+    """
+    yes = F.count_if(F.col("response") == "yes")
+    per_event = (
+        feed.where(F.col("member.member_id").isNotNull())
+        .groupBy(F.col("member.member_id").alias("member_id"), F.col("event.event_id").alias("event_id"))
+        .agg(F.count(F.lit(1)).alias("n"), yes.alias("yes"))
+    )
+    responses = F.sum("n").cast("bigint")
+    return per_event.groupBy("member_id").agg(
+        responses.alias("responses"), (F.sum("yes") / responses).alias("yes_share"), F.count("event_id").alias("events")
+    )
+
+
+def event_timeline(feed: DataFrame) -> DataFrame:
+    """Responses per event and clock hour (UTC) of message time."""
+    hour = F.timestamp_seconds(F.floor(F.col("mtime") / 3_600_000) * 3600)
+    counted = feed.where(F.col("event.event_id").isNotNull()).groupBy(F.col("event.event_id").alias("event_id"), hour.alias("hour"))
+    return counted.agg(F.count(F.lit(1)).alias("responses"))
+
+
+def weekly_profile(rsvps: DataFrame) -> DataFrame:
+    """Enriched RSVPs per country, local weekday and local hour."""
+    enriched = rsvps.where(F.col("week_day").isNotNull())
+    return enriched.groupBy(F.col("group.group_country").alias("country"), "week_day", "local_hour").agg(
+        F.count(F.lit(1)).alias("responses"), F.count_if(F.col("response") == "yes").alias("yes")
+    )
+
+
 # ---------------------------------------------------------------- trending
 
 
@@ -266,35 +298,35 @@ def minute_counts(feed: DataFrame) -> DataFrame:
     )
 
 
-def hour_window_counts(minutes: DataFrame, window_minutes: int = 60, min_responses: int | None = None) -> DataFrame:
+def hour_window_counts(minutes: DataFrame, window_minutes: int = 60, min_responses: int = 0) -> DataFrame:
     """Rolls minute counts up into hour windows starting at every whole minute.
 
-    The expanded rows carry only longs (count and earliest minute), so the
-    roll-up is a hash aggregation.  A window's earliest message lies in its
-    earliest minute, whose details are joined back afterwards, and only for
-    windows kept by ``min_responses`` (count strictly above it).
+    A window touches at most two clock hours, so each minute is sent only to
+    its own hour and the one before.  There an event has at most two hours of
+    minutes, from which all windows that start in the hour are counted; an hour
+    that can't exceed ``min_responses`` is dropped before that.  Windows with
+    more than ``min_responses`` responses are returned.
     """
-    starts = F.sequence(F.col("minute") - (window_minutes - 1), F.col("minute"))
-    rolled = (
-        minutes.select("event_id", "minute", "responses", F.explode(starts).alias("start"))
-        .groupBy("start", "event_id")
-        .agg(F.sum("responses").cast("bigint").alias("responses"), F.min("minute").alias("first_minute"))
-    )
-    if min_responses is not None:
-        rolled = rolled.where(F.col("responses") > min_responses)
-    details = minutes.select(
-        F.col("event_id").alias("_event_id"), F.col("minute").alias("_minute"), F.col("first").alias("_first")
+    hour = F.floor(F.col("minute") / window_minutes)
+    minute = F.struct("minute", "responses", "first")
+    hours = (
+        minutes.select("event_id", minute.alias("m"), F.explode(F.array(hour - 1, hour)).alias("hour"))
+        .groupBy("event_id", "hour")
+        .agg(F.sum("m.responses").alias("total"), F.collect_list("m").alias("minutes"))
+        .where(F.col("total") > min_responses)
     )
-    joined = rolled.join(
-        details, (F.col("event_id") == F.col("_event_id")) & (F.col("first_minute") == F.col("_minute"))
+    start = F.col("hour") * window_minutes
+    inside = F.filter("minutes", lambda m: m["minute"].between(F.col("start"), F.col("start") + window_minutes - 1))
+    windows = (
+        hours.select("event_id", "minutes", F.explode(F.sequence(start, start + window_minutes - 1)).alias("start"))
+        .select("event_id", "start", inside.alias("inside"))
+        .withColumn("responses", F.aggregate("inside", F.lit(0).cast("bigint"), lambda n, m: n + m["responses"]))
+        .where(F.col("responses") > min_responses)
+        .withColumn("first", F.array_min(F.transform("inside", lambda m: m["first"])))
     )
-    return joined.select(
+    return windows.select(
         F.timestamp_millis((F.col("start") + window_minutes) * 60_000).alias("window_end"),
-        "event_id",
-        F.col("_first.name").alias("name"),
-        F.col("_first.time").alias("time"),
-        F.col("_first.country").alias("country"),
-        "responses",
+        "event_id", "first.name", "first.time", "first.country", "responses",
     )
 
 

@@ -2,8 +2,8 @@
 
 Upstream documents come from landed catalogue tables (one fetched document
 per row), so every lookup is a join: semi and anti joins find what is missing,
-equi joins fetch it.  Dimensions are broadcast only after their size is
-checked; beyond that the joins shuffle and adaptive execution splits hot keys.
+equi joins fetch it, and only fetched documents are decoded.  Adaptive execution
+broadcasts sides that it has measured to be small and splits hot keys of others.
 """
 
 from __future__ import annotations
@@ -74,18 +74,6 @@ def rsvp_local_time(rsvps: DataFrame, groups: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- upstream groups
 
 
-def catalog_groups(catalog: DataFrame, by_id: bool = False) -> DataFrame:
-    """Latest-fetched group document per urlname (or per urlname and id) that decodes.
-
-    An HTML error page therefore falls back to an earlier good fetch.
-    Returns flat group document columns plus ``urlname_key``.
-    """
-    parsed = parse_group_payloads(catalog).where(F.col("ok"))
-    flat = parsed.select(F.col("urlname").alias("urlname_key"), "fetched_at", "group.*")
-    keys = ["urlname_key", "id"] if by_id else ["urlname_key"]
-    return latest_per_key(flat, keys, ["fetched_at"]).drop("fetched_at")
-
-
 def referenced_groups(rsvps: DataFrame) -> DataFrame:
     """Distinct (group id, urlname) of RSVPs with a group."""
     return (
@@ -98,17 +86,18 @@ def referenced_groups(rsvps: DataFrame) -> DataFrame:
 def discover_groups(rsvps: DataFrame, groups: DataFrame, catalog: DataFrame, match_id: bool = False) -> DataFrame:
     """Groups referenced by RSVPs but not stored, loaded from the catalogue by urlname.
 
-    With ``match_id`` the fetched document must also carry the referenced id.
-    Stored groups are never refreshed.  Returns group document rows with
-    ``group_location`` and a null ``events_extract``.
+    The latest-fetched document that decodes counts, so an HTML error page
+    falls back to an earlier good fetch.  With ``match_id`` it must also carry
+    the referenced id.  Stored groups are never refreshed.  Returns group
+    document rows with ``group_location`` and a null ``events_extract``.
     """
     refs = referenced_groups(rsvps)
     missing = refs.join(groups.select(F.col("id").alias("ref_id")), "ref_id", "left_anti")
-    fetched = catalog_groups(catalog, by_id=match_id)
-    cond = F.col("ref_urlname") == F.col("urlname_key")
+    fetched = parse_group_payloads(catalog.join(missing, F.col("urlname") == F.col("ref_urlname"))).where(F.col("ok"))
     if match_id:
-        cond = cond & (F.col("ref_id") == F.col("id"))
-    found = missing.join(fetched, cond).select(*GROUP_COLUMNS)
+        fetched = fetched.where(F.col("ref_id") == F.col("group.id"))
+    flat = fetched.select("ref_id", "ref_urlname", "fetched_at", "group.*")
+    found = latest_per_key(flat, ["ref_id", "ref_urlname"], ["fetched_at"]).select(*GROUP_COLUMNS)
     found = found.join(groups.select("id"), "id", "left_anti").dropDuplicates(["id"])
     return found.withColumn(
         "group_location", F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"))
@@ -124,25 +113,25 @@ def add_groups(groups: DataFrame, new_groups: DataFrame) -> DataFrame:
 
 
 def catalog_events(catalog: DataFrame) -> DataFrame:
-    """Decoded upstream events, one per ``requested_id`` (copies dropped)."""
-    parsed = parse_event_payloads(catalog.dropDuplicates(["requested_id"])).where(F.col("ok"))
-    return parsed.select("urlname", "requested_id", "event")
+    """Decoded upstream events; copies in the catalogue stay copies."""
+    return parse_event_payloads(catalog).where(F.col("ok")).select("urlname", "requested_id", "event")
 
 
 def _full_group(prefix: str = "_g_") -> Column:
     return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in GROUP_COLUMNS])
 
 
-def embed_group(events: DataFrame, groups: DataFrame) -> DataFrame:
+def embed_group(events: DataFrame, groups: DataFrame, group_id: str = "event.group.id") -> DataFrame:
     """Replaces each fetched event's stub group with the full stored group.
 
-    ``events`` holds ``requested_id`` and a decoded ``event``.  Events whose
+    ``events`` holds ``requested_id`` and a decoded ``event``; ``group_id``
+    names the column that tells an event's group.  Events whose
     group is not stored are dropped.  Returns stored-event columns (keyed by
     the requested id) plus ``payload_id``, ``group_id`` and the local-time
     fields from the event's fixed UTC offset.
     """
     g = groups.select(*[F.col(c).alias(f"_g_{c}") for c in GROUP_COLUMNS])
-    joined = events.join(g, F.col("event.group.id") == F.col("_g_id"))
+    joined = events.join(g, F.col(group_id) == F.col("_g_id"))
     out = joined.select(
         F.col("requested_id").alias("id"),
         F.col("event.name").alias("name"),
@@ -186,15 +175,25 @@ def discover_events(rsvps: DataFrame, events: DataFrame, groups: DataFrame, cata
     """
     refs = referenced_events(rsvps).where(F.col("event_id").isNotNull() & F.col("group_urlname").isNotNull())
     missing = refs.join(events.select(F.col("id").alias("event_id")), "event_id", "left_anti")
-    fetched = catalog_events(catalog)
-    found = fetched.join(
-        missing,
-        (F.col("requested_id") == F.col("event_id")) & (F.col("urlname") == F.col("group_urlname")),
-        "left_semi",
-    )
+    wanted = (F.col("requested_id") == F.col("event_id")) & (F.col("urlname") == F.col("group_urlname"))
+    found = catalog_events(catalog.join(missing, wanted, "left_semi"))
     return embed_group(found, groups).dropDuplicates(["id"])
 
 
+def fetch_rsvp_events(rsvps: DataFrame, events: DataFrame, groups: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Events of RSVPs that are not stored, loaded upstream with the group that the RSVP names.
+
+    As :func:`discover_events`, but the document's own stub group does not matter.
+    """
+    refs = rsvps.select(
+        F.col("event.event_id").alias("_event"), F.col("group.group_urlname").alias("_urlname"), F.col("group.group_id").alias("_group")
+    ).distinct()
+    missing = refs.join(events.select(F.col("id").alias("_event")), "_event", "left_anti")
+    fetched = catalog.join(missing, (F.col("requested_id") == F.col("_event")) & (F.col("urlname") == F.col("_urlname")))
+    found = parse_event_payloads(fetched).where(F.col("ok")).select("requested_id", "event", "_group")
+    return embed_group(found, groups, "_group").dropDuplicates(["id"])
+
+
 def add_events(events: DataFrame, new_events: DataFrame) -> DataFrame:
     """The event table with new events upserted by id (replacing stored rows wholly)."""
     stored = new_events.select(*EVENT_STORE_COLUMNS)
@@ -389,15 +388,15 @@ def reconcile_counts(events: DataFrame, catalog: DataFrame, as_of: str, days: in
     recent = events.where(in_day_range("time", start, as_of, include_end=False)).select(
         "id", F.col("group.urlname").alias("_urlname"), F.col("yes_rsvp_count").alias("old_yes")
     )
-    upstream = (
-        parse_event_payloads(catalog.dropDuplicates(["requested_id"]))
-        .where(F.col("ok") & F.col("event.yes_rsvp_count").isNotNull())
-        .select("requested_id", "urlname", F.col("event.yes_rsvp_count").alias("new_yes"))
-    )
-    joined = recent.join(
-        upstream, (F.col("id") == F.col("requested_id")) & (F.col("_urlname") == F.col("urlname"))
-    )
-    return joined.where(~F.col("old_yes").eqNullSafe(F.col("new_yes"))).select("id", "old_yes", "new_yes")
+    counts = upstream_counts(recent, catalog).where(~F.col("old_yes").eqNullSafe(F.col("new_yes")))
+    return counts.select("id", "old_yes", "new_yes").dropDuplicates(["id"])
+
+
+def upstream_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Adds ``new_yes``, the upstream yes count, to events with ``id`` and ``_urlname``; events without one are left out."""
+    fetched = catalog.join(events, (F.col("id") == F.col("requested_id")) & (F.col("_urlname") == F.col("urlname")))
+    parsed = parse_event_payloads(fetched).where(F.col("ok") & F.col("event.yes_rsvp_count").isNotNull())
+    return parsed.select(*events.columns, F.col("event.yes_rsvp_count").alias("new_yes"))
 
 
 def apply_counts(events: DataFrame, changes: DataFrame) -> DataFrame:

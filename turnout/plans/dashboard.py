@@ -276,3 +276,38 @@ def response_rate(spark: SparkSession, base: str) -> DataFrame:
 RESPONSE_RATE_SQL = """
 SELECT make_timestamp((mtime // 1000) * 1000000) AS window_start, count(*) AS count FROM rsvp_feed GROUP BY 1
 """
+
+
+def member_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Responses, yes share and distinct events of every member, for spotting heavy responders."""
+    return activity.member_activity(_feed(spark, base))
+
+
+MEMBER_ACTIVITY_SQL = """
+SELECT member.member_id AS member_id, count(*) AS responses,
+       count(*) FILTER (WHERE response = 'yes') / count(*) AS yes_share, count(DISTINCT event.event_id) AS events
+FROM rsvp_feed WHERE member.member_id IS NOT NULL GROUP BY 1
+"""
+
+
+def event_response_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Responses per event and UTC hour, the input of burst and trending panels."""
+    return activity.event_timeline(_feed(spark, base))
+
+
+EVENT_RESPONSE_TIMELINE_SQL = """
+SELECT event.event_id AS event_id, date_trunc('hour', make_timestamp(mtime * 1000)) AS hour, count(*) AS responses
+FROM rsvp_feed WHERE event.event_id IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def weekly_response_profile(spark: SparkSession, base: str) -> DataFrame:
+    """When members of each country answer: enriched RSVPs by local weekday and hour."""
+    return activity.weekly_profile(read_table(spark, base, "rsvp_store"))
+
+
+WEEKLY_RESPONSE_PROFILE_SQL = """
+SELECT "group".group_country AS country, week_day, local_hour, count(*) AS responses,
+       count(*) FILTER (WHERE response = 'yes') AS yes
+FROM rsvp_store WHERE week_day IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -25,6 +25,7 @@ BOOSTED_EXPORT_RANGE = ("2015-01-01", "2016-01-01")
 EXPORT_RANGE = ("2015-01-01", "2016-07-01")
 SCORE_RANGE = ("2016-07-01", "2016-07-02")
 CLUSTER_RANGE = ("2016-07-01", "2016-07-02")
+ACCURACY_AS_OF = "2016-07-04"
 PREDICTIONS_PAGE_SIZE = 20
 
 
@@ -195,6 +196,25 @@ def score_attendance(
     return stored
 
 
+def prediction_accuracy(spark: SparkSession, base: str, as_of: str = ACCURACY_AS_OF) -> DataFrame:
+    """How far stored predictions of past events were from the final yes counts, per group category."""
+    return prediction.accuracy(_events(spark, base), read_table(spark, base, "event_catalog"), f"{as_of} 00:00:00+00:00")
+
+
+PREDICTION_ACCURACY_SQL = """
+WITH upstream AS (
+  SELECT DISTINCT requested_id, urlname, CAST(CASE WHEN json_valid(payload) THEN json_extract(payload, '$.yes_rsvp_count') END AS BIGINT) AS yes
+  FROM event_catalog),
+counted AS (
+  SELECT e."group".category.shortname AS category, coalesce(u.yes, e.yes_rsvp_count) AS actual, prediction_yes AS predicted
+  FROM event_store e LEFT JOIN upstream u ON u.requested_id = e.id AND u.urlname = e."group".urlname
+  WHERE prediction_yes IS NOT NULL AND time < 1467590400000)
+SELECT category, count(*) AS events, avg(actual) AS mean_actual, avg(predicted) AS mean_predicted,
+       avg((actual - predicted) * (actual - predicted)) AS mean_squared_error
+FROM counted WHERE actual >= 10 GROUP BY 1
+"""
+
+
 def browse_predictions(spark: SparkSession, base: str) -> DataFrame:
     """First page of events with a prediction, newest first, actual against predicted."""
     rows = _events(spark, base).where((F.col("yes_rsvp_count") >= 10) & F.col("prediction_yes").isNotNull())

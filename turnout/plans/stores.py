@@ -140,6 +140,36 @@ FROM rsvp_store WHERE rsvp_id NOT IN (SELECT rsvp_id FROM m)
 """
 
 
+def rsvp_store_compaction(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Fold the feed into the RSVP table, written by UTC day, and report per day what was replaced and written."""
+    store = read_table(spark, base, "rsvp_store")
+    log = read_table(spark, base, "rsvp_feed").drop("received_at").where(F.col("group").isNotNull())
+    day = F.timestamp_millis("mtime").cast("date").alias("day")
+    merged = tables.store_messages(store, log).select("*", day).hint("rebalance", "day")
+    write_table(merged, table_path(out or work_path(spark, "rsvp_store_compaction"), "rsvp_store"), partition_by=["day"])
+    newest = log.groupBy("rsvp_id").agg(F.max("mtime").alias("mtime"))
+    known = newest.select("rsvp_id", F.lit(1).alias("hit"))
+    before = store.join(known, "rsvp_id", "left").select(day, F.lit(1).alias("before"), F.coalesce("hit", F.lit(0)).alias("replaced"), F.lit(0).alias("written"))
+    written = newest.select(day, F.lit(0).alias("before"), F.lit(0).alias("replaced"), F.lit(1).alias("written"))
+    days = before.union(written).groupBy("day").agg(
+        F.sum("before").alias("rows_before"), F.sum("replaced").alias("replaced"), F.sum("written").alias("written")
+    )
+    return days.withColumn("rows_after", F.col("rows_before") - F.col("replaced") + F.col("written"))
+
+
+RSVP_STORE_COMPACTION_SQL = """
+WITH m AS (SELECT rsvp_id, max(mtime) AS mtime FROM rsvp_feed WHERE "group" IS NOT NULL GROUP BY 1),
+merged AS (SELECT mtime FROM m UNION ALL SELECT mtime FROM rsvp_store WHERE rsvp_id NOT IN (SELECT rsvp_id FROM m)),
+marked AS (
+  SELECT mtime, 1 AS b, CAST(rsvp_id IN (SELECT rsvp_id FROM m) AS INT) AS r, 0 AS w, 0 AS a FROM rsvp_store
+  UNION ALL SELECT mtime, 0, 0, 1, 0 FROM m
+  UNION ALL SELECT mtime, 0, 0, 0, 1 FROM merged)
+SELECT CAST(make_timestamp(mtime * 1000) AS DATE) AS day, CAST(sum(b) AS BIGINT) AS rows_before,
+       CAST(sum(r) AS BIGINT) AS replaced, CAST(sum(w) AS BIGINT) AS written, CAST(sum(a) AS BIGINT) AS rows_after
+FROM marked GROUP BY 1
+"""
+
+
 def enrich_rsvps(spark: SparkSession, base: str) -> DataFrame:
     """Enrich each feed RSVP (newest message per id) from the stored groups only."""
     latest = enrich.latest_feed_rsvps(read_table(spark, base, "rsvp_feed"))
@@ -243,7 +273,7 @@ def embed_group(spark: SparkSession, base: str) -> DataFrame:
         F.col("group.members").alias("group_members"),
         F.col("group.timezone").alias("group_timezone"),
         "month", "week_day", "local_time", "local_hour",
-    )
+    ).dropDuplicates(["requested_id"])
 
 
 def backfill_group_events(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
