@@ -297,30 +297,13 @@ def repair_and_purge(rsvps: DataFrame, events: DataFrame, catalog: DataFrame) ->
     return out.drop("_ev", "_kind", "_members", "_lcn", "_zone")
 
 
-def backfill_rsvps(
-    rsvps: DataFrame, groups: DataFrame, group_catalog: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Batch catch-up of pending RSVPs; returns (patched RSVP table, discovered groups).
+def backfill_rsvps(rsvps: DataFrame, groups: DataFrame) -> DataFrame:
+    """The RSVP table with pending rows enriched from ``groups``, which include discovered ones.
 
-    A pending row's group is the stored group, else the latest good upstream
-    document with that urlname and id.  Only the five fields of pending rows
-    are patched; enriched rows keep their stored values.
+    Only the five fields of pending rows are patched; enriched rows keep their stored values.
     """
-    pending = pending_rsvps(rsvps)
-    new_groups = discover_groups(pending, groups, group_catalog, match_id=True)
-    facts = _group_facts(groups).unionByName(_group_facts(new_groups))
-    enriched = enrich_rsvps(pending.select("rsvp_id", "mtime", "group"), _unfacts(facts))
-    patched = patch(rsvps, enriched.select("rsvp_id", *ENRICHMENT_FIELDS), "rsvp_id", ENRICHMENT_FIELDS)
-    return patched, new_groups
-
-
-def _unfacts(facts: DataFrame) -> DataFrame:
-    return facts.select(
-        F.col("_gid").alias("id"),
-        F.col("_members").alias("members"),
-        F.col("_lcn").alias("localized_country_name"),
-        F.col("_zone").alias("timezone"),
-    )
+    enriched = enrich_rsvps(pending_rsvps(rsvps).select("rsvp_id", "mtime", "group"), groups)
+    return patch(rsvps, enriched.select("rsvp_id", *ENRICHMENT_FIELDS), "rsvp_id", ENRICHMENT_FIELDS)
 
 
 # ---------------------------------------------------------------- past events and counts
@@ -339,7 +322,7 @@ def backfill_group_events(
     """
     stale = stale_groups(groups).drop("events_extract")
     wanted = past_catalog.join(stale.select(F.col("urlname")), "urlname", "left_semi")
-    lists = event_lists(wanted).where(F.col("list_ok")).persist()
+    lists = event_lists(wanted).where(F.col("list_ok"))
     stamped = lists.select("urlname")
     elements = lists.select("urlname", F.posexplode("events").alias("position", "event")).where(
         F.col("event.id").isNotNull()

@@ -22,10 +22,10 @@ RECONCILE_DAYS = 10
 EXTRACT_VERSION = 2
 
 
-def _write(spark: SparkSession, out: str | None, job: str, **named: DataFrame) -> None:
-    out = out or work_path(spark, job)
-    for name, df in named.items():
-        write_table(df, table_path(out, name))
+def _stored(df: DataFrame, out: str, name: str) -> DataFrame:
+    """Write a table to a job's folder and read it back, so that its later uses compute nothing again."""
+    write_table(df, table_path(out, name))
+    return df.sparkSession.read.parquet(table_path(out, name))
 
 
 # ---------------------------------------------------------------- lookups
@@ -121,8 +121,7 @@ def rsvp_local_time(spark: SparkSession, base: str) -> DataFrame:
 def store_feed_messages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merge typed feed messages into the RSVP table; the newest message of each RSVP wins."""
     merged = tables.store_messages(read_table(spark, base, "rsvp_store"), read_table(spark, base, "rsvp_feed").drop("received_at"))
-    _write(spark, out, "store_feed_messages", rsvp_store=merged)
-    return tables.flat_rsvps(merged)
+    return tables.flat_rsvps(_stored(merged, out or work_path(spark, "store_feed_messages"), "rsvp_store"))
 
 
 STORE_FEED_MESSAGES_SQL = """
@@ -179,18 +178,17 @@ def enrich_rsvps(spark: SparkSession, base: str) -> DataFrame:
 
 def backfill_pending_rsvps(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Enrich every pending stored RSVP, discovering missing groups and events upstream."""
+    out = out or work_path(spark, "backfill_pending_rsvps")
     rsvps = read_table(spark, base, "rsvp_store")
     groups = read_table(spark, base, "group_store")
     events = read_table(spark, base, "event_store")
-    patched, new_groups = enrich.backfill_rsvps(rsvps, groups, read_table(spark, base, "group_catalog"))
-    all_groups = enrich.add_groups(groups, new_groups)
-    new_events = enrich.discover_events(
-        tables.pending_rsvps(rsvps), events, all_groups, read_table(spark, base, "event_catalog")
-    )
-    _write(
-        spark, out, "backfill_pending_rsvps",
-        rsvp_store=patched, group_store=all_groups, event_store=enrich.add_events(events, new_events),
-    )
+    pending = tables.pending_rsvps(rsvps)
+    found = enrich.discover_groups(pending, groups, read_table(spark, base, "group_catalog"), match_id=True)
+    all_groups = enrich.add_groups(groups, _stored(found, out, "new_groups"))
+    patched = _stored(enrich.backfill_rsvps(rsvps, all_groups), out, "rsvp_store")
+    new_events = enrich.discover_events(pending, events, all_groups, read_table(spark, base, "event_catalog"))
+    write_table(all_groups, table_path(out, "group_store"))
+    write_table(enrich.add_events(events, _stored(new_events, out, "new_events")), table_path(out, "event_store"))
     return patched.select("rsvp_id", *ENRICHMENT_FIELDS)
 
 
@@ -207,8 +205,9 @@ def purge_orphan_rsvps(spark: SparkSession, base: str, out: str | None = None) -
         read_table(spark, base, "event_store"),
         read_table(spark, base, "event_catalog"),
     )
-    _write(spark, out, "purge_orphan_rsvps", rsvp_store=kept, removed_rsvps=removed)
-    return removed.select("rsvp_id", F.col("event.event_id").alias("event_id"), "reason")
+    out = out or work_path(spark, "purge_orphan_rsvps")
+    write_table(kept, table_path(out, "rsvp_store"))
+    return _stored(removed, out, "removed_rsvps").select("rsvp_id", F.col("event.event_id").alias("event_id"), "reason")
 
 
 PURGE_ORPHAN_RSVPS_SQL = """
@@ -227,11 +226,10 @@ def repair_and_purge_rsvps(spark: SparkSession, base: str, out: str | None = Non
         read_table(spark, base, "event_store"),
         read_table(spark, base, "event_catalog"),
     )
-    removed = F.col("status").isin("bad_zone", "missing_event")
-    _write(
-        spark, out, "repair_and_purge_rsvps",
-        rsvp_store=result.where(~removed).drop("status"), removed_rsvps=result.where(removed),
-    )
+    removed, out = F.col("status").isin("bad_zone", "missing_event"), out or work_path(spark, "repair_and_purge_rsvps")
+    result = _stored(result, out, "all_rsvps")
+    write_table(result.where(~removed).drop("status"), table_path(out, "rsvp_store"))
+    write_table(result.where(removed), table_path(out, "removed_rsvps"))
     return result.select("rsvp_id", "status", *(F.when(~removed, F.col(c)).alias(c) for c in ENRICHMENT_FIELDS))
 
 
@@ -242,7 +240,9 @@ def discover_missing_groups(spark: SparkSession, base: str, out: str | None = No
     """Groups referenced by RSVPs but not stored, loaded from the upstream catalogue."""
     groups = read_table(spark, base, "group_store")
     found = enrich.discover_groups(read_table(spark, base, "rsvp_feed"), groups, read_table(spark, base, "group_catalog"))
-    _write(spark, out, "discover_missing_groups", group_store=enrich.add_groups(groups, found))
+    out = out or work_path(spark, "discover_missing_groups")
+    found = _stored(found, out, "new_groups")
+    write_table(enrich.add_groups(groups, found), table_path(out, "group_store"))
     return found.select("id", "urlname", "name", "members", "country", "timezone", "lat", "lon")
 
 
@@ -255,7 +255,9 @@ def discover_missing_events(spark: SparkSession, base: str, out: str | None = No
         read_table(spark, base, "group_store"),
         read_table(spark, base, "event_catalog"),
     )
-    _write(spark, out, "discover_missing_events", event_store=enrich.add_events(events, found))
+    out = out or work_path(spark, "discover_missing_events")
+    found = _stored(found, out, "new_events")
+    write_table(enrich.add_events(events, found), table_path(out, "event_store"))
     return found.select(
         "id", "payload_id", "group_id", "name", "time", "utc_offset", "yes_rsvp_count",
         "month", "week_day", "local_time", "local_hour",
@@ -280,11 +282,10 @@ def backfill_group_events(spark: SparkSession, base: str, out: str | None = None
     """Backfill past events of groups not yet at extract version 2 and stamp those groups."""
     groups = read_table(spark, base, "group_store")
     events, stamped = enrich.backfill_group_events(groups, read_table(spark, base, "past_event_catalog"), EXTRACT_VERSION)
-    _write(
-        spark, out, "backfill_group_events",
-        event_store=enrich.add_events(read_table(spark, base, "event_store"), events),
-        group_store=enrich.stamp_groups(groups, stamped, EXTRACT_VERSION),
-    )
+    out = out or work_path(spark, "backfill_group_events")
+    events = _stored(events, out, "new_events")
+    write_table(enrich.add_events(read_table(spark, base, "event_store"), events), table_path(out, "event_store"))
+    write_table(enrich.stamp_groups(groups, stamped, EXTRACT_VERSION), table_path(out, "group_store"))
     return events.select("id", F.col("group.id").alias("group_id"), "name", "time", "utc_offset", "yes_rsvp_count")
 
 
@@ -294,7 +295,9 @@ def reconcile_yes_counts(
     """Replace stored yes counts of the events of the ``days`` before ``as_of`` with final upstream counts."""
     events = read_table(spark, base, "event_store")
     changes = enrich.reconcile_counts(events, read_table(spark, base, "event_catalog"), as_of, days)
-    _write(spark, out, "reconcile_yes_counts", event_store=enrich.apply_counts(events, changes))
+    out = out or work_path(spark, "reconcile_yes_counts")
+    changes = _stored(changes, out, "changes")
+    write_table(enrich.apply_counts(events, changes), table_path(out, "event_store"))
     return changes
 
 
