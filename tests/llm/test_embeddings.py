@@ -45,3 +45,22 @@ def test_links_and_groups(spark):
         assert all(found[i] == (0, i) for i in range(6000, 6007))
         assert all(r.kept == (r.vec_id == r.component_id) for r in got if r.vec_id is not None)
     assert near_vectors(source.limit(0)).count() == 0
+
+
+def test_finds_pairs_near_the_threshold(spark):
+    """Also where all vectors share a direction, as those of texts often do."""
+    rng = np.random.default_rng(8)
+
+    def directions(n):
+        made = rng.normal(size=(n, 64))
+        return made / np.linalg.norm(made, axis=1, keepdims=True)
+
+    one = 0.7 * directions(1) + 0.51**0.5 * directions(1500)
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    step = directions(1500)
+    step -= (step * one).sum(axis=1, keepdims=True) * one
+    cosine = rng.uniform(0.931, 0.95, size=(1500, 1))
+    other = cosine * one + (1 - cosine**2) ** 0.5 * step / np.linalg.norm(step, axis=1, keepdims=True)
+    made = [(2 * i + j, x.tolist(), 0) for i, pair in enumerate(zip(one, other, strict=True)) for j, x in enumerate(pair)]
+    found = near_vectors(spark.createDataFrame(made, "vec_id long, embedding array<double>, label int")).collect()
+    assert len(found) == len(made) and sum(r.n_links > 0 for r in found) >= 0.99 * len(made)

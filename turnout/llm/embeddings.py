@@ -2,8 +2,9 @@
 
 Iterative quantisation turns centred vectors by a rotation, learned so that their signs lose as
 little as possible; every bit then splits the vectors about evenly.  The code is cut into parts, each
-the key of one Hamming table.  Several rotations give several codes, so that close vectors share a
-part of some code almost surely.  Vectors that meet in a table are compared by their true cosine.
+the key of one Hamming table.  A vector is also entered under the neighbouring codes that it nearly
+has.  Several rotations give several codes; there are as many tables as it takes for pairs at the
+smallest cosine to meet almost surely.  Vectors that meet are compared by their true cosine.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from turnout.llm.common import checkpointed
 from turnout.llm.graph import connected_components, pair_cells
 
 
+TABLE = 16  # bits of a code below the number of its table
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     """The vectors in double precision at length one."""
     vectors = vectors.astype(np.float64)
@@ -36,13 +40,75 @@ def learn_rotation(vectors: np.ndarray, seed: int, rounds: int = 30) -> np.ndarr
     return turned
 
 
-def codes(vectors: np.ndarray, centre: np.ndarray, rotations: list[np.ndarray], bits: int) -> np.ndarray:
-    """One number for each table: a part of ``bits`` signs of one rotated vector."""
-    weights, parts = 1 << np.arange(bits), []
-    for turned in rotations:
-        signs = (vectors - centre) @ turned >= 0
-        parts += [signs[:, i : i + bits] @ weights[: signs.shape[1] - i] for i in range(0, signs.shape[1], bits)]
-    return np.stack(parts, axis=1)
+def pairs_at(vectors: np.ndarray, cosine: float, count: int, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of exactly this cosine: given unit vectors and others, made by a step away from them.
+
+    Half of the steps point where the vectors themselves differ, half anywhere.
+    """
+    rng = np.random.default_rng(seed)
+    one, other = vectors[rng.integers(len(vectors), size=(2, count))]
+    step = rng.normal(size=one.shape)
+    step[::2] = (other - one)[::2] + 1e-6 * step[::2]
+    step -= (step * one).sum(axis=1, keepdims=True) * one
+    return one, cosine * one + np.sqrt(max(0.0, 1 - cosine**2)) * unit(step)
+
+
+class HammingTables:
+    """Codes fitted to a sample of unit vectors, so that pairs at ``min_cosine`` share one at the rate ``recall``.
+
+    Starts with parts of ``bits`` signs and takes shorter ones where ``rotations`` rotations are too few.
+    Where even single signs tell too little, all vectors share one code and every pair is compared.
+    """
+
+    def __init__(self, sample: np.ndarray, min_cosine: float, recall: float, bits: int = TABLE, rotations: int = 12, flips: int = 2):
+        self.centre, self.turns, self.bits, self.flips, self.tables = sample.mean(axis=0), [], bits, flips, 0
+        pairs, learned = pairs_at(sample, min_cosine, 10_000), []
+        while self.bits > 0:
+            apart = np.ones(len(pairs[0]), bool)
+            for i in range(rotations):
+                if i == len(learned):
+                    learned.append(learn_rotation(sample - self.centre, i))
+                one, other = (self.parts(x, learned[i]) for x in pairs)
+                for part in range(one.shape[1]):
+                    apart &= ~shared(one[:, part], other[:, part]).any(axis=(1, 2))
+                    if apart.mean() <= 1 - recall:
+                        self.turns, self.tables = learned[: i + 1], i * one.shape[1] + part + 1
+                        return
+            self.bits -= 4
+
+    def parts(self, vectors: np.ndarray, turned: np.ndarray) -> np.ndarray:
+        """For each vector and part of one rotation: its code, and that code with each of the least certain signs flipped."""
+        values, found = (vectors - self.centre) @ turned, []
+        for i in range(0, max(1, values.shape[1] - self.bits + 1), self.bits):
+            part = values[:, i : i + self.bits]
+            weights = 1 << np.arange(part.shape[1])
+            own = (part >= 0) @ weights
+            unsure = np.argsort(np.abs(part), axis=1, kind="stable")[:, : self.flips]
+            found.append(np.column_stack([own, own[:, None] ^ weights[unsure]]))
+        return np.stack(found, axis=1)
+
+    def codes(self, vectors: np.ndarray) -> np.ndarray:
+        """The codes of each vector, vectors by tables by one and its neighbours; the upper bits number the table."""
+        if not self.turns:
+            return np.zeros((len(vectors), 1, 1), np.int32)
+        found = np.concatenate([self.parts(vectors, t) for t in self.turns], axis=1)[:, : self.tables]
+        return (found | np.arange(self.tables)[:, None] << TABLE).astype(np.int32)
+
+
+def shared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each pair of rows, which codes of the first equal which of the second."""
+    return one[:, :, None] == other[:, None, :]
+
+
+def first_meeting(codes: np.ndarray, a: np.ndarray, b: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the pairs ``a``, ``b`` whose first common code is this one; all of them share it."""
+    table = code >> TABLE
+    for t in range(table):
+        new = ~shared(codes[a, t], codes[b, t]).any(axis=(1, 2))
+        a, b = a[new], b[new]
+    common = shared(codes[a, table], codes[b, table]).any(axis=2)
+    new = np.where(common, codes[a, table], np.iinfo(codes.dtype).max).min(axis=1) == code
+    return a[new], b[new]
 
 
 def groups_of(linked: np.ndarray) -> np.ndarray:
@@ -57,14 +123,15 @@ def groups_of(linked: np.ndarray) -> np.ndarray:
     return first
 
 
-def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, bits: int = 16, rotations: int = 5, sample: int = 10_000, cell_rows: int = 1000) -> DataFrame:
+def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, recall: float = 0.999, sample: int = 10_000, cell_rows: int = 1000) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``min_cosine``.
 
     Takes ``vec_id``, ``embedding`` and ``label``.  Returns for each row ``vec_id``, ``n_links`` (other
     rows linked directly), ``component_id`` (the smallest ``vec_id`` reachable) and ``kept``, whether it
     is that one.  Nothing links to a vector that is null, zero or of another length than most, that
-    holds a null or non-finite number, or that has no label or ``vec_id``.  The rotations are learned
-    from ``sample`` vectors at most, chosen by a hash of their id; all are indexed.  Equal vectors are
+    holds a null or non-finite number, or that has no label or ``vec_id``.  Of the pairs at exactly
+    ``min_cosine`` about the share ``recall`` is found, of closer ones more.  The codes are learned from
+    ``sample`` vectors at most, chosen by a hash of their id; all are indexed.  Equal vectors are
     compared once and counted as often as they occur.
     """
     row = vectors.select("vec_id", "embedding", "label")
@@ -75,20 +142,20 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, bits: int = 16, r
     good &= F.size("embedding") == (length[0] if length else 0)
     usable = row.where(good)
     known = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toPandas()["embedding"]
-    learned = unit(np.stack(known)) if len(known) else np.zeros((0, 1))
-    centre = learned.mean(axis=0) if len(known) else np.zeros(1)
-    turns = [learn_rotation(learned - centre, seed) for seed in range(rotations)]
+    tables = HammingTables(unit(np.stack(known)), min_cosine, recall) if len(known) else None
+
+    width = tables.codes(unit(np.stack(known[:1]))).shape[2] if len(known) else 1
 
     @F.pandas_udf("array<int>")
     def coded(embedding: pd.Series) -> pd.Series:
-        return pd.Series(list(codes(unit(np.stack(embedding)), centre, turns, bits).astype(np.int32)) if len(embedding) else [])
+        return pd.Series(list(tables.codes(unit(np.stack(embedding))).reshape(len(embedding), -1)) if len(embedding) else [])
 
     content = [F.xxhash64("label", "embedding").alias("k1"), F.xxhash64(F.lit(1), "embedding", "label").alias("k2")]
     ids = usable.select("vec_id", *content)
     equal = checkpointed(ids.groupBy("k1", "k2").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n")))
     heads = usable.select("vec_id", "label", "embedding", *content).join(equal, ["k1", "k2"]).where("vec_id = id")
     heads = checkpointed(heads.dropDuplicates(["k1", "k2"]).select("id", "n", "label", "embedding", coded("embedding").alias("codes")))
-    rows = heads.select("id", "label", F.posexplode("codes").alias("table", "code")).select("id", F.struct("table", "label", "code").alias("key"))
+    rows = heads.select("id", "label", F.explode("codes").alias("code")).select("id", F.struct("label", "code").alias("key"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -101,12 +168,10 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, bits: int = 16, r
                     near[:split, :split] = near[split:, split:] = False
                 a, b = np.nonzero(near)
                 if len(a):
-                    all_codes, table = np.stack([m["codes"] for m in members]), key["table"]
-                    new = np.ones(len(a), bool)  # count a pair in the first table where it meets
-                    for t in range(table):
-                        new &= all_codes[a, t] != all_codes[b, t]
+                    all_codes = np.stack([m["codes"] for m in members]).reshape(len(members), -1, width)
+                    a, b = first_meeting(all_codes, a, b, key["code"])  # count a pair only once
                     count = np.array([m["n"] for m in members], np.int64)
-                    links = np.bincount(a[new], count[b[new]], len(members)).astype(np.int64)
+                    links = np.bincount(a, count[b], len(members)).astype(np.int64)
                     vec = np.array([m["id"] for m in members], np.int64)
                     yield pd.DataFrame({"a": vec, "b": vec[groups_of(near)], "links": links})[near.any(axis=1)]
 
