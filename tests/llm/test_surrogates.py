@@ -47,6 +47,21 @@ def test_different_values_stay_different():
         assert len(set(new)) == len(originals) and all(a != b for a, b in zip(new, originals, strict=True))
 
 
+def test_whole_secrets_are_replaced():
+    long = "".join(f"{i:x}Qz." for i in range(400))
+    secrets = ["eyJhbGciOi.eyJzdWIiOjEyMzQ1.SflKxwRJSMeKKF2", "p@ss w0rd!x#9y", long]
+    made = Surrogates("k")
+    for value in secrets:
+        new, counts = made.rewritten(f'token = "{value}", then more')
+        assert counts == {"secret": 1} and new.startswith('token = "') and new.endswith('", then more')
+        changed = new[9:-12]
+        assert len(changed) == len(value)
+        assert all(changed[i : i + 12] != value[i : i + 12] for i in range(len(value) - 11))
+    new, counts = made.rewritten("password: hunter2, passwd='hunter2' and token: none")
+    assert counts == {"secret": 2} and "hunter2" not in new and new.endswith("' and token: none")
+    assert len(set(re.findall(r"[a-z]{6}\d", new))) == 1
+
+
 def test_documents(spark):
     rows = [(1, TEXT), (2, "again ann.lee7@mail.example.org"), *odd_rows()]
     got = replace_personal_data(documents(spark, rows), "k").collect()

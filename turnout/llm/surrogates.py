@@ -30,12 +30,16 @@ LETTERS = (
 )
 KINDS = {
     "email": r"[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "secret": r"(?i:token|secret|password|passwd|api_?key|access_?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?(?P<value>[\w+/=-]{12,256})",
+    # The value runs to its closing quote, or else to white space; signs that end a sentence or a list are left out.
+    "secret": r"(?i:(?P<password>password|passwd)|token|secret|api_?key|access_?key)[\"']?\s{0,3}[:=]\s{0,3}"
+    r"(?=(?P<quote>[\"'])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])+)(?P=quote)|[\"']?(?P<bare>(?:(?![\"'](?:[\s,;:)\]}>]|$))\S)+))",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)",
     "card": r"(?<![\w.-])[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?!\d)",
     "person": r"(?<!\w)(?P<title>Mrs|Mr|Ms|Miss|Herr|Frau|Señora|Señor|Madame|Monsieur|Г-н|Г-жа)\.? (?P<name>[^\W\d_a-zß-öø-ÿа-я]\w{1,30}(?: [^\W\d_a-zß-öø-ÿа-я]\w{1,30}){0,2})",
 }
+SHORTEST_TOKEN = 12  # a shorter value counts as a secret only after a word for password
+BLOCK = 64  # signs of a secret that are replaced together
 FEMININE = {"Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Г-жа"}
 
 
@@ -93,8 +97,6 @@ class Surrogates:
         if kind == "email":
             name, _, top = value.rpartition(".")
             return f"{self.spelled(name, kind)}.{top}"
-        if kind == "secret":
-            return self.spelled(value, kind, (HEX,) if re.fullmatch(r"(?i)[\da-f]+", value) else (DIGITS, *LETTERS))
         digits = re.sub(r"\D", "", value)
         if kind == "card":
             body = digits[0] + self.spelled(digits[1:-1], kind)
@@ -104,6 +106,17 @@ class Surrogates:
             return formatted(value, digits[:lead] + self.spelled(digits[lead:], kind))
         return self.spelled(value, kind)
 
+    def secret(self, value: str) -> str:
+        """The surrogate of a secret of any length, block by block; each block depends on all before it."""
+        alphabets = (HEX,) if re.fullmatch(r"(?i)[\da-f]+", value) else (DIGITS, *LETTERS)
+        parts, before, kind = [], hashlib.blake2b(digest_size=16), "secret"
+        for i in range(0, len(value), BLOCK):
+            block = value[i : i + BLOCK]
+            parts.append(self.spelled(block, kind, alphabets))
+            before.update(block.encode("utf-8", "replace"))
+            kind = f"secret {before.hexdigest()}"
+        return "".join(parts)
+
     def person(self, title: str, name: str) -> str:
         """A name of the same script; the last letter of a first name, which often tells the gender, stays."""
         kind = "feminine" if title in FEMININE else "masculine"
@@ -120,9 +133,13 @@ class Surrogates:
             for m in pattern.finditer(text) if present.get(kind, True) else ():
                 if kind == "person":
                     found.append((*m.span("name"), kind, self.person(m["title"], m["name"])))
+                elif kind == "secret":
+                    start, end = m.span("quoted" if m["quoted"] else "bare")
+                    value = text[start:end] if m["quoted"] else text[start:end].rstrip(".,;:!?)]}>")
+                    if value and (m["password"] or len(value) >= SHORTEST_TOKEN):
+                        found.append((start, start + len(value), kind, self.secret(value)))
                 elif kind != "card" or luhn(re.sub(r"\D", "", m[0])):
-                    group = "value" if kind == "secret" else 0
-                    found.append((*m.span(group), kind, self.replacement(kind, m[group])))
+                    found.append((*m.span(), kind, self.replacement(kind, m[0])))
         parts, done, counts = [], 0, {}
         for start, end, kind, new in sorted(found, key=lambda x: (x[0], -x[1])):
             if start >= done:
