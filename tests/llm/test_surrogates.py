@@ -62,6 +62,29 @@ def test_whole_secrets_are_replaced():
     assert len(set(re.findall(r"[a-z]{6}\d", new))) == 1
 
 
+@pytest.mark.parametrize(
+    "phone", ["(202) 555-0143", "202-555-0143", "030 1234567", "0171/1234567", "(030) 1234567", "0049 30 1234567", "01 23 45 67 89", "030 12 34 56 78", "01711234567"]
+)
+def test_national_phone_numbers(phone):
+    new, counts = Surrogates("k").rewritten(f"call {phone}, today")
+    assert counts == {"phone": 1} and phone not in new
+    assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"call {phone}, today")
+
+
+def test_other_numbers_stay():
+    text = "on 01-02-2024 10:30 or 01.02.2024, 2024-01-02 10:30, 1 234 567, 0.1234567, 750 000 000 and 3.14159265"
+    assert Surrogates("k").rewritten(text) == (text, {})
+
+
+def test_later_mentions_of_a_name():
+    text = "Mr. John Smith met Prof. Dr. Anna Meier-Lang. Later John Smith called; Smith's friend Anna and SMITH left. Johnson stayed."
+    new, counts = Surrogates("k").rewritten(text)
+    assert counts == {"person": 6}
+    assert not re.search(r"John\b|Smith|SMITH|Anna|Meier|Lang", new) and new.endswith("Johnson stayed.")
+    first, last = re.match(r"Mr\. (\w+) (\w+) met Prof\. Dr\. ", new).groups()
+    assert f"Later {first} {last} called; {last}'s friend" in new and f"and {last.upper()} left" in new
+
+
 def test_documents(spark):
     rows = [(1, TEXT), (2, "again ann.lee7@mail.example.org"), *odd_rows()]
     got = replace_personal_data(documents(spark, rows), "k").collect()

@@ -28,19 +28,28 @@ LETTERS = (
     "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщьъ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ",
 )
+TITLE = (
+    r"(?:Mrs|Mr|Ms|Miss|Mx|Sir|Madam|Doctor|Professor|Prof|Dra|Dr|Herrn|Herr|Frau|Señorita|Señora|Señor|Srta|Sra|Sr|Doña"
+    r"|Madame|Mademoiselle|Monsieur|Mme|Mlle|M(?=\. )|Г-н|Г-жа)"
+)
+NAME = r"(?:[OD]['’])?[^\W\d_a-zß-öø-ÿа-я]\w{1,30}(?:-[^\W\d_a-zß-öø-ÿа-я]\w{1,30})*"
 KINDS = {
     "email": r"[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     # The value runs to its closing quote, or else to white space; signs that end a sentence or a list are left out.
     "secret": r"(?i:(?P<password>password|passwd)|token|secret|api_?key|access_?key)[\"']?\s{0,3}[:=]\s{0,3}"
     r"(?=(?P<quote>[\"'])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])+)(?P=quote)|[\"']?(?P<bare>(?:(?![\"'](?:[\s,;:)\]}>]|$))\S)+))",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)",
+    # International with + or 00; then national: (202) 555-0143, 202-555-0143, 01 23 45 67 89, 030 1234567.
+    "phone": r"(?<![\w+])(?:(?:\+|00(?=[1-9]))\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
+    r"|\(\d{2,5}\)[ .-]?\d{3,4}(?:[ .-]?\d{2,4}){1,2}|(?<![.-])[2-9]\d\d(?P<sign>[ .-])\d{3}(?P=sign)\d{4}"
+    r"|(?<![.-])0[1-9](?P<gap>[ .-]?)\d\d(?:(?P=gap)\d\d){3}"
+    r"|(?<![.-])(?:0[1-9]\d{1,3}|\(0\d{2,4}\))(?: ?[/-] ?| )(?:\d{3,9}(?:[ -]\d{1,5}){0,3}|\d\d(?: \d\d){2,4})|(?<![.-])0[1-9]\d{8,9})(?!\w|[.-]\d)",
     "card": r"(?<![\w.-])[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?!\d)",
-    "person": r"(?<!\w)(?P<title>Mrs|Mr|Ms|Miss|Herr|Frau|Señora|Señor|Madame|Monsieur|Г-н|Г-жа)\.? (?P<name>[^\W\d_a-zß-öø-ÿа-я]\w{1,30}(?: [^\W\d_a-zß-öø-ÿа-я]\w{1,30}){0,2})",
+    "person": rf"(?<!\w)(?P<title>{TITLE}(?:\.? {TITLE}(?!\w))*)\.? (?P<name>{NAME}(?: (?:[^\W\d_a-zß-öø-ÿа-я]\. )?{NAME}){{0,2}})",
 }
 SHORTEST_TOKEN = 12  # a shorter value counts as a secret only after a word for password
 BLOCK = 64  # signs of a secret that are replaced together
-FEMININE = {"Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Г-жа"}
+FEMININE = {"Mrs", "Ms", "Miss", "Madam", "Dra", "Frau", "Señorita", "Señora", "Srta", "Sra", "Doña", "Madame", "Mademoiselle", "Mme", "Mlle", "Г-жа"}
 
 
 class Surrogates:
@@ -102,7 +111,8 @@ class Surrogates:
             body = digits[0] + self.spelled(digits[1:-1], kind)
             return formatted(value, body + next(d for d in DIGITS if luhn(body + d)))
         if kind == "phone":
-            lead = len(re.match(r"\+(\d+)(?=\D)|\+(\d)", value)[0]) - 1
+            code = re.match(r"\+(\d+)(?=\D)|\+(\d)|00\d{1,3}(?=\D)|00\d", value)
+            lead = len(code[0].lstrip("+")) if code else 1
             return formatted(value, digits[:lead] + self.spelled(digits[lead:], kind))
         return self.spelled(value, kind)
 
@@ -117,23 +127,40 @@ class Surrogates:
             kind = f"secret {before.hexdigest()}"
         return "".join(parts)
 
-    def person(self, title: str, name: str) -> str:
-        """A name of the same script; the last letter of a first name, which often tells the gender, stays."""
-        kind = "feminine" if title in FEMININE else "masculine"
+    def person(self, title: str, name: str) -> dict[str, str]:
+        """For each word of a name one of the same script; the last letter of a first name, which often tells the gender, stays."""
+        kind = "masculine" if FEMININE.isdisjoint(re.split(r"\W*\s", title)) else "feminine"
         first, *rest = name.split(" ")
-        if rest:
-            first = self.replacement(kind, first[:-1]) + first[-1]
-        return " ".join([first if rest else self.replacement("surname", first), *(self.replacement("surname", x) for x in rest)])
+        new = self.replacement(kind, first[:-1]) + first[-1] if rest else self.replacement("surname", first)
+        return {x: self.replacement("surname", x) for x in rest} | {first: new}
+
+    def people(self, text: str) -> list[tuple[int, int, str, str]]:
+        """Every mention, titled or not, of a name that has a title somewhere in the text."""
+        words: dict[str, str] = {}
+        for m in self.patterns["person"].finditer(text):
+            for word, new in self.person(m["title"], m["name"]).items():
+                words.setdefault(word, new)
+        words |= {x.upper(): new.upper() for x, new in words.items() if x.upper() not in words}
+        found, last = [], None
+        for m in re.finditer(r"\w+(?:['’-]\w+)*\.?", text) if words else ():
+            word = next((x for x in (m[0], m[0].rstrip("."), *re.split(r"(?<=\w\w)['’-]", m[0])[:1]) if x in words), None)
+            if word:
+                start, end = m.start(), m.start() + len(word)
+                if last is not None and text[last:start] == " ":  # words of one name count once
+                    start, before = found[-1][0], found.pop()[3]
+                    found.append((start, end, "person", f"{before} {words[word]}"))
+                else:
+                    found.append((start, end, "person", words[word]))
+                last = end
+        return found
 
     def rewritten(self, text: str) -> tuple[str, dict[str, int]]:
         """The text with every detected value replaced, and how many of each kind there were."""
-        found: list[tuple[int, int, str, str]] = []
-        present = {"email": "@" in text, "phone": "+" in text, "ip": "." in text, "secret": "=" in text or ":" in text}
+        found = self.people(text)
+        present = {"email": "@" in text, "ip": "." in text, "secret": "=" in text or ":" in text, "person": False}
         for kind, pattern in self.patterns.items():
             for m in pattern.finditer(text) if present.get(kind, True) else ():
-                if kind == "person":
-                    found.append((*m.span("name"), kind, self.person(m["title"], m["name"])))
-                elif kind == "secret":
+                if kind == "secret":
                     start, end = m.span("quoted" if m["quoted"] else "bare")
                     value = text[start:end] if m["quoted"] else text[start:end].rstrip(".,;:!?)]}>")
                     if value and (m["password"] or len(value) >= SHORTEST_TOKEN):
@@ -163,7 +190,8 @@ def formatted(like: str, digits: str) -> str:
 def replace_personal_data(docs: DataFrame, key: str, output: str = "personal") -> DataFrame:
     """Replace personal data in ``text`` and add ``output``: how many values of each kind were replaced.
 
-    Keep the key secret: whoever holds it can undo the replacement.  Texts without personal data, null
+    A person's name is known by a title before it, and then replaced wherever the text repeats it; names that
+    never have a title stay.  Keep the key secret: whoever holds it can undo the replacement.  Texts without personal data, null
     and empty ones stay as they are.
     """
 
