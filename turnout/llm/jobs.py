@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.llm import archives, contamination, embeddings, language, packing, quality, sharding, simhash, substrings, surrogates
+from turnout.llm import archives, contamination, context_tree, embeddings, language, packing, phrases, quality, sharding, simhash, substrings, surrogates
 from turnout.llm.common import checkpointed
 from turnout.session import work_path
 from turnout.sources.tables import read_table
@@ -93,3 +93,16 @@ def document_language(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents")
     found = language.predict_language(docs.select("doc_id", "text"), language.fit_languages(docs.where(fold(3) != 1)))
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def text_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """How probable every document is under a model of bytes, beside one of words; fold 2 of 7 is held out of training."""
+    scored = context_tree.score_texts(read_table(spark, base, "documents"), fold(7) != 2)
+    return scored.select(
+        "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes"
+    )
+
+
+def fixed_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The best 2,000 phrases of each language that occur 30 times and more."""
+    return phrases.mine_phrases(read_table(spark, base, "documents"), min_count=30, first=2000)
