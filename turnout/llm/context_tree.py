@@ -36,8 +36,9 @@ def lowered(text: str | None) -> bytes:
 def byte_keys(texts: Iterable[bytes], depth: int, size: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Keys of all bytes of the texts, in blocks of about ``size``: keys, where each piece starts, and its text's position.
 
-    The end of a text is predicted like a byte.
+    The end of a text is predicted like a byte.  The number of a piece fits into the bits that a key leaves free.
     """
+    most = 1 << free_bits(depth)
     pieces, owners, total = [], [], 0
 
     def block() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,13 +58,31 @@ def byte_keys(texts: Iterable[bytes], depth: int, size: int = 1 << 21) -> Iterat
             pieces.append(text[start : start + size + depth])
             owners.append(i)
             total += len(pieces[-1])
-            if total >= size:
+            if total >= size or len(pieces) == most:
                 yield block()
                 pieces, owners, total = [], [], 0
     if pieces:
         yield block()
 
 
+def free_bits(depth: int) -> int:
+    return 64 - 8 * (depth + 1)
+
+
+def summed(keys: np.ndarray, starts: np.ndarray, known: np.ndarray, value: np.ndarray, depth: int) -> np.ndarray:
+    """For each piece the sum of the values of its keys; ``known`` is sorted and holds them all.
+
+    Keys are sorted together with the number of their piece, so each distinct one is looked up once.
+    """
+    free = np.uint64(free_bits(depth))
+    piece = np.repeat(np.arange(len(starts), dtype=np.uint64), np.diff(starts, append=len(keys)))
+    both = np.sort(keys.astype(np.uint64) << free | piece)
+    key = (both >> free).astype(np.int64)
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    values = np.repeat(value[np.searchsorted(known, key[first])], np.diff(first, append=len(key)))
+    return np.bincount((both & (np.uint64(1) << free) - np.uint64(1)).astype(np.int64), values, len(starts))
+
+
 def word_keys(text: bytes) -> Iterator[np.ndarray]:
     """Keys of the words of a text and of its end: hashes, as negative numbers."""
     for words in chain(word_blocks(text), [[b""]]):
@@ -258,7 +277,7 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = 5, chunk_bytes: int
         own = [lowered(t) for t in group["text"]]
         score, rows = np.zeros(len(own)), []
         for keys, starts, owners in byte_keys(own, depth):
-            np.add.at(score, owners, np.add.reduceat(value[np.searchsorted(key, keys)], starts))
+            np.add.at(score, owners, summed(keys, starts, key, value, depth))
         for text in own:
             n = known = base = 0
             for keys in word_keys(text):
