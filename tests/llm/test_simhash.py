@@ -72,3 +72,11 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == documents(spark, rows).columns
     assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, 900, 903, 904, 905, 906, 907]
     assert keep_one_per_group(documents(spark, rows).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_different_texts_of_one_id_stay(spark, broadcast_rows):
+    one, two, three = (" ".join(words(i, 50)) for i in range(3))
+    rows = [(1, one), (1, two), (1, two), (2, two), (None, three), (None, three), (5, three), (None, one), (7, "z")]
+    kept = keep_one_per_group(documents(spark, rows), broadcast_rows=broadcast_rows).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, one), (1, two), (5, three), (7, "z")])

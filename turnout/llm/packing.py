@@ -16,12 +16,15 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+BLANKS = 100_000
+LONG_BLANKS = regex.compile(rf"\p{{White_Space}}{{{BLANKS},}}")
 #: What a cut costs, in tokens of padding.
 AFTER_SENTENCE, ANYWHERE, SEQUENCE = 2, 12, 1
 BLOCK = 1 << 20
@@ -32,16 +35,29 @@ class ByteEncoder:
 
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+        special = {END_OF_TEXT: len(table)}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=table, special_tokens=special)
+        self.unsplit = tiktoken.Encoding("unsplit bytes", pat_str=r"(?s:.+)", mergeable_ranks=table, special_tokens=special)
         self.ends = np.zeros(len(table) + 1, bool)
         self.ends[[rank for token, rank in table.items() if token.rstrip(b"\"')")[-1:] in (b".", b"!", b"?", b"\n")]] = True
 
     def ids(self, text: str | None) -> np.ndarray:
         """The ids of a text and a closing id 0."""
-        text = text or ""
-        special = END_OF_TEXT in text
-        ids = self.encoding.encode(text, allowed_special="all") if special else self.encoding.encode_ordinary(text)
-        return np.frombuffer(array("I", [*ids, 0]), np.uint32).astype("<u4", copy=False)
+        text, ids, start = text or "", array("I"), 0
+        for run in LONG_BLANKS.finditer(text) if len(text) >= BLANKS else ():
+            end = run.end()  # the last blank goes with what follows
+            if end < len(text) and not text.startswith(END_OF_TEXT, end):
+                end -= 1
+            ids.extend(self.split(text[start : run.start()]))
+            ids.extend(self.unsplit.encode_ordinary(text[run.start() : end]))
+            start = end
+        ids.extend(self.split(text[start:]))
+        ids.append(0)
+        return np.frombuffer(ids, np.uint32).astype("<u4", copy=False)
+
+    def split(self, text: str) -> list[int]:
+        """The ids of a text without very long runs of blanks, on which the pattern's search would not end well."""
+        return self.encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else self.encoding.encode_ordinary(text)
 
 
 def best_cuts(positions: list[int], costs: list[int], length: int) -> list[int]:

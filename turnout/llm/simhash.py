@@ -124,17 +124,25 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4, cel
     )
 
 
-def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
-    """The documents with the smallest ``doc_id`` of each near-duplicate group, with all their columns.
+def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_distance: int = 4, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """One document of each near-duplicate group, that with the smallest ``doc_id``, with all its columns.
 
-    Of rows that repeat a ``doc_id`` one stays; rows without ``doc_id`` all stay.
+    Different texts that share a ``doc_id``, or have none, are told apart; of rows that repeat both one
+    stays.  Texts are not shuffled: only keys are grouped, and the keys to drop are sent to the texts
+    while there are ``broadcast_rows`` at most, else joined.
     """
-    later = simhash_groups(docs, shingle, max_distance).where("doc_id != component_id").select("doc_id").distinct()
-    row = fresh(docs, "_row")
-    return (
-        docs.join(later, "doc_id", "left_anti")
-        .withColumn(row, F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
-        .dropDuplicates(["doc_id", row])
-        .drop(row)
-        .select(*docs.columns)
+    key = F.xxhash64("doc_id", F.lit("/"), "text")
+    groups = simhash_groups(docs.select(key.alias("doc_id"), "text"), shingle, max_distance)
+    names = docs.select("doc_id", key.alias("row")).groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
+    rows = checkpointed(names.join(groups.select(F.col("doc_id").alias("row"), "component_id").distinct(), "row"))
+    first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    listed = checkpointed(
+        rows.join(first, "component_id").select("row", (F.col("row") != F.col("first.row")).alias("drop"), "n").where("drop or n > 1")
     )
+    own, drop = fresh(docs, "_row"), fresh(docs, "_drop")
+    marks = listed.select(F.col("row").alias(own), F.col("drop").alias(drop))
+    marked = docs.withColumn(own, key).join(F.broadcast(marks) if listed.count() <= broadcast_rows else marks, own, "left")
+    once = marked.where(F.col(drop).isNull())
+    if listed.where("not drop").isEmpty():
+        return once.select(*docs.columns)
+    return once.union(marked.where(~F.col(drop)).dropDuplicates([own])).select(*docs.columns)
