@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from turnout.functions.clock import event_local_fields, is_known_zone, rsvp_local_fields, in_day_range
 from turnout.operators.tables import latest_per_key, patch, pending_rsvps, stale_groups
 from turnout.schemas import ENRICHMENT_FIELDS, EVENT_STORE_COLUMNS, GROUP_COLUMNS
-from turnout.sources.documents import event_lists, parse_event_payloads, parse_group_payloads
+from turnout.sources.documents import event_lists, number_field, parse_event_payloads, parse_group_payloads
 
 
 # ---------------------------------------------------------------- RSVPs
@@ -93,7 +93,7 @@ def discover_groups(rsvps: DataFrame, groups: DataFrame, catalog: DataFrame, mat
     """
     refs = referenced_groups(rsvps)
     missing = refs.join(groups.select(F.col("id").alias("ref_id")), "ref_id", "left_anti")
-    fetched = parse_group_payloads(catalog.join(missing, F.col("urlname") == F.col("ref_urlname"))).where(F.col("ok"))
+    fetched = parse_group_payloads(catalog.join(missing, F.col("urlname") == F.col("ref_urlname"))).where(F.col("ok") & F.col("group.id").isNotNull())
     if match_id:
         fetched = fetched.where(F.col("ref_id") == F.col("group.id"))
     flat = fetched.select("ref_id", "ref_urlname", "fetched_at", "group.*")
@@ -378,8 +378,7 @@ def reconcile_counts(events: DataFrame, catalog: DataFrame, as_of: str, days: in
 def upstream_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Adds ``new_yes``, the upstream yes count, to events with ``id`` and ``_urlname``; events without one are left out."""
     fetched = catalog.join(events, (F.col("id") == F.col("requested_id")) & (F.col("_urlname") == F.col("urlname")))
-    parsed = parse_event_payloads(fetched).where(F.col("ok") & F.col("event.yes_rsvp_count").isNotNull())
-    return parsed.select(*events.columns, F.col("event.yes_rsvp_count").alias("new_yes"))
+    return fetched.select(*events.columns, number_field(F.col("payload"), "yes_rsvp_count").alias("new_yes")).where("new_yes is not null")
 
 
 def apply_counts(events: DataFrame, changes: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from turnout.operators import enrich, tables
 from turnout.schemas import ENRICHMENT_FIELDS
 from turnout.session import work_path
 from turnout.sources import documents
+from turnout.sources.inferred import append_documents
 from turnout.sources.tables import read_table, table_path, write_table
 
 # Day of the daily reconciliation run and how many days back it looks.
@@ -349,3 +350,8 @@ def parse_past_event_payloads(spark: SparkSession, base: str) -> DataFrame:
         F.col("event.time").alias("time"), F.col("event.utc_offset").alias("utc_offset"),
         F.col("event.yes_rsvp_count").alias("yes_rsvp_count"), F.col("event.group.id").alias("group_id"),
     )
+
+
+def load_inferred(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Append the landed feed documents to the table of documents at ``table``, by default a new one, and report its fields."""
+    return append_documents(read_table(spark, base, "feed_lines"), table or work_path(spark, "feed_documents"))
