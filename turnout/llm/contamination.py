@@ -173,7 +173,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = 13, block_wor
                 rows.append((n, sum(b - a for a, b in merged), names, merged))
             return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "spans"])
 
-        return overlap("text", earlier)
+        return overlap.asNondeterministic()("text", earlier)  # else a filter on the result would scan every text twice
 
     earlier, found = F.lit(None).cast(OVERLAP), None
     for group in item_blocks(items, block_words):

@@ -12,6 +12,7 @@ import zlib
 from array import array
 from collections import deque
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -35,12 +36,15 @@ class ByteEncoder:
 
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        special = {END_OF_TEXT: len(table)}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=table, special_tokens=special)
-        self.unsplit = tiktoken.Encoding("unsplit bytes", pat_str=r"(?s:.+)", mergeable_ranks=table, special_tokens=special)
+        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
         self.ends = np.zeros(len(table) + 1, bool)
         self.ends[[rank for token, rank in table.items() if token.rstrip(b"\"')")[-1:] in (b".", b"!", b"?", b"\n")]] = True
 
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        """The same tokens without splitting texts first; made when a text needs it."""
+        return tiktoken.Encoding("unsplit bytes", pat_str=r"(?s:.+)", mergeable_ranks=self.encoding._mergeable_ranks, special_tokens={})
+
     def ids(self, text: str | None) -> np.ndarray:
         """The ids of a text and a closing id 0."""
         text, ids, start = text or "", array("I"), 0
