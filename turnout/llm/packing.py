@@ -28,7 +28,7 @@ BLANKS = 100_000
 LONG_BLANKS = regex.compile(rf"\p{{White_Space}}{{{BLANKS},}}")
 #: What a cut costs, in tokens of padding.
 AFTER_SENTENCE, ANYWHERE, SEQUENCE = 2, 12, 1
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 
 class ByteEncoder:
@@ -124,7 +124,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, length: int = 1024) -> Data
     Returns one row per piece of a document: ``doc_id``, ``start`` (its document's tokens before it),
     ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.  A null
     or empty text is its closing token alone.  Documents are packed in the order of the input's
-    partitions, without a shuffle and about a million tokens at a time, so long texts and large
+    partitions, without a shuffle and about a quarter of a million tokens at a time, so long texts and large
     partitions need no more memory.  ``ranks_file`` holds the tokenizer's byte sequences by rank.
     """
     with open(ranks_file, "rb") as file:
