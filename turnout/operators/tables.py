@@ -1,4 +1,4 @@
-"""Keyed table maintenance: upsert, patch, delete and lookups.
+"""Keyed table maintenance: upsert, patch and lookups.
 
 Parquet tables have no ``MERGE``; each operator returns the merged table,
 which the caller writes to a new folder.  Keys are matched across all
@@ -57,12 +57,6 @@ def patch(target: DataFrame, changes: DataFrame, key: str | Sequence[str], colum
     return joined.select(*out)
 
 
-def delete_keys(target: DataFrame, keys_df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Remove rows whose key appears in ``keys_df``."""
-    keys = _keys(key)
-    return target.join(keys_df.select(*keys), keys, "left_anti")
-
-
 def lookup(df: DataFrame, key: str, ids: DataFrame, id_column: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` equals some id in ``ids``; unknown ids yield nothing.
 
@@ -91,11 +85,6 @@ def where_term(df: DataFrame, field: str, value) -> DataFrame:
     return df.where(F.col(field) == F.lit(value))
 
 
-def with_location(df: DataFrame, lat: str, lon: str, name: str = "location") -> DataFrame:
-    """Adds a ``(lat, lon)`` struct column from two coordinate columns."""
-    return df.withColumn(name, F.struct(F.col(lat).alias("lat"), F.col(lon).alias("lon")))
-
-
 def feed_message_to_stored(messages: DataFrame) -> DataFrame:
     """A feed message as a stored RSVP row.
 
@@ -140,6 +129,6 @@ def flat_rsvps(rsvps: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "ENRICHMENT_FIELDS", "latest_per_key", "upsert", "patch", "delete_keys", "lookup", "pending_rsvps",
-    "stale_groups", "where_term", "with_location", "feed_message_to_stored", "store_messages", "flat_rsvps",
+    "ENRICHMENT_FIELDS", "latest_per_key", "upsert", "patch", "lookup", "pending_rsvps",
+    "stale_groups", "where_term", "feed_message_to_stored", "store_messages", "flat_rsvps",
 ]

@@ -1,4 +1,4 @@
-"""Session helpers: shared work folders and tuned settings."""
+"""Session helpers: shared work folders."""
 
 from __future__ import annotations
 
@@ -27,18 +27,3 @@ def work_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below :func:`work_root` for one run of one job."""
     return f"{work_root(spark)}/turnout/{name}-{uuid.uuid4().hex}"
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Turn on adaptive execution with skew handling and coalescing.
-
-    Hot keys (one event can hold a tenth of the feed) are split at run time by
-    the adaptive skew join; small shuffles are coalesced.
-    """
-    for key, value in (
-        ("spark.sql.adaptive.enabled", "true"),
-        ("spark.sql.adaptive.skewJoin.enabled", "true"),
-        ("spark.sql.adaptive.coalescePartitions.enabled", "true"),
-    ):
-        spark.conf.set(key, value)
-    return spark
