@@ -64,3 +64,14 @@ def test_finds_pairs_near_the_threshold(spark):
     made = [(2 * i + j, x.tolist(), 0) for i, pair in enumerate(zip(one, other, strict=True)) for j, x in enumerate(pair)]
     found = near_vectors(spark.createDataFrame(made, "vec_id long, embedding array<double>, label int")).collect()
     assert len(found) == len(made) and sum(r.n_links > 0 for r in found) >= 0.99 * len(made)
+
+
+def test_each_length_is_compared_with_its_own(spark):
+    rng, made = np.random.default_rng(2), []
+    for n, count in ((32, 60), (8, 30), (5, 1)):
+        for i in range(count):
+            one = rng.normal(size=n)
+            made += [(1000 * n + 2 * i + j, (one * (1 + j)).tolist(), 0) for j in (0, 1)]
+    found = near_vectors(spark.createDataFrame(made, "vec_id long, embedding array<double>, label int"), cell_rows=10).collect()
+    assert len(found) == len(made) and all(r.n_links >= 1 and r.component_id <= r.vec_id - r.vec_id % 2 for r in found)
+    assert {r.component_id // 1000 == r.vec_id // 1000 for r in found} == {True}

@@ -5,7 +5,7 @@ import numpy as np
 from tests.conftest import data_dir
 from tests.llm.rows import documents, odd_rows
 from turnout.llm.jobs import document_language
-from turnout.llm.language import WordLanguages, fit_languages, predict_language
+from turnout.llm.language import WORD, WordLanguages, fit_languages, predict_language
 
 
 def test_marginals_equal_all_paths():
@@ -53,3 +53,15 @@ def test_odd_rows(spark):
         assert (r.language.lang in ("a", "b")) == letters and 0 <= r.language.score <= 1
     nothing = predict_language(docs, fit_languages(learned.limit(0)))
     assert {r.language.lang for r in nothing.collect()} == {"und"}
+
+
+def test_words_are_letters_with_their_signs():
+    assert WORD.findall("हिन्दी ½ ² 7 don't") == ["हिन्दी", "don", "t"]
+    assert "".join(WORD.findall("ab" * 100)) == "ab" * 100
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(i, f"going walking talking {i}", "x") for i in range(60)] + [(99, "parler chanter manger rêver", "y"), (100, "½ ²", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.language.lang for r in predict_language(docs, fit_languages(docs, per_language=20)).collect()}
+    assert found[99] == "y" and found[3] == "x" and found[100] == "und"

@@ -3,7 +3,7 @@ import re
 import pytest
 
 from tests.llm.rows import documents, odd_rows
-from turnout.llm.surrogates import Surrogates, luhn, replace_personal_data
+from turnout.llm.surrogates import KEY_SETTING, Surrogates, luhn, replace_personal_data, session_key
 
 # All personal data below is made up for the test.
 TEXT = (
@@ -92,3 +92,9 @@ def test_documents(spark):
     assert len(got) == len(rows) and texts[2].split()[1] in texts[1]
     assert all(texts[i] == t for i, t in odd_rows())
     assert replace_personal_data(documents(spark, rows).limit(0), "k").count() == 0
+
+
+def test_key_is_masked_where_settings_are_shown(spark):
+    key = session_key(spark)
+    assert session_key(spark) == key and len(key) >= 32
+    assert key not in str(spark.sql(f"SET {KEY_SETTING}").collect())

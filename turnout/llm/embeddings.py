@@ -128,34 +128,39 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, recall: float = 0
 
     Takes ``vec_id``, ``embedding`` and ``label``.  Returns for each row ``vec_id``, ``n_links`` (other
     rows linked directly), ``component_id`` (the smallest ``vec_id`` reachable) and ``kept``, whether it
-    is that one.  Nothing links to a vector that is null, zero or of another length than most, that
-    holds a null or non-finite number, or that has no label or ``vec_id``.  Of the pairs at exactly
-    ``min_cosine`` about the share ``recall`` is found, of closer ones more.  The codes are learned from
-    ``sample`` vectors at most, chosen by a hash of their id; all are indexed.  Equal vectors are
+    is that one.  Nothing links to a vector that is null or zero, that holds a null or non-finite
+    number, or that has no label or ``vec_id``; vectors of different length never link.  Of the pairs at exactly
+    ``min_cosine`` about the share ``recall`` is found, of closer ones more.  The codes are learned for each
+    length from ``sample`` vectors at most, chosen by a hash of their id; all are indexed.  Of a length
+    with no more than ``2 * cell_rows`` vectors every two are compared.  Equal vectors are
     compared once and counted as often as they occur.
     """
     row = vectors.select("vec_id", "embedding", "label")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     good = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     good = F.coalesce(good, F.lit(False))
-    length = row.where(good).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    good &= F.size("embedding") == (length[0] if length else 0)
-    usable = row.where(good)
-    known = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toPandas()["embedding"]
-    tables = HammingTables(unit(np.stack(known)), min_cosine, recall) if len(known) else None
-
-    width = tables.codes(unit(np.stack(known[:1]))).shape[2] if len(known) else 1
+    usable, tables = row.where(good), {}
+    for (length,) in usable.groupBy(F.size("embedding")).count().where(F.col("count") > 2 * cell_rows).drop("count").collect():
+        own = usable.where(F.size("embedding") == length).orderBy(F.xxhash64("vec_id"), "vec_id")
+        known = own.limit(sample).select("embedding").toPandas()["embedding"]
+        tables[length] = HammingTables(unit(np.stack(known)), min_cosine, recall)
 
     @F.pandas_udf("array<int>")
     def coded(embedding: pd.Series) -> pd.Series:
-        return pd.Series(list(tables.codes(unit(np.stack(embedding))).reshape(len(embedding), -1)) if len(embedding) else [])
+        found, lengths = pd.Series([[0]] * len(embedding), dtype=object), embedding.map(len).to_numpy()
+        for length in tables.keys() & set(lengths):
+            at = np.flatnonzero(lengths == length)
+            codes = tables[length].codes(unit(np.stack(embedding.iloc[at]))).reshape(len(at), -1)
+            found.iloc[at] = pd.Series(list(codes), index=at)
+        return found
 
     content = [F.xxhash64("label", "embedding").alias("k1"), F.xxhash64(F.lit(1), "embedding", "label").alias("k2")]
     ids = usable.select("vec_id", *content)
     equal = checkpointed(ids.groupBy("k1", "k2").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n")))
     heads = usable.select("vec_id", "label", "embedding", *content).join(equal, ["k1", "k2"]).where("vec_id = id")
     heads = checkpointed(heads.dropDuplicates(["k1", "k2"]).select("id", "n", "label", "embedding", coded("embedding").alias("codes")))
-    rows = heads.select("id", "label", F.explode("codes").alias("code")).select("id", F.struct("label", "code").alias("key"))
+    length = F.size("embedding").alias("length")
+    rows = heads.select("id", "label", length, F.explode("codes").alias("code")).select("id", F.struct("label", "length", "code").alias("key"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -168,7 +173,8 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, recall: float = 0
                     near[:split, :split] = near[split:, split:] = False
                 a, b = np.nonzero(near)
                 if len(a):
-                    all_codes = np.stack([m["codes"] for m in members]).reshape(len(members), -1, width)
+                    used = tables.get(key["length"])
+                    all_codes = np.stack([m["codes"] for m in members]).reshape(len(members), used.tables if used and used.turns else 1, -1)
                     a, b = first_meeting(all_codes, a, b, key["code"])  # count a pair only once
                     count = np.array([m["n"] for m in members], np.int64)
                     links = np.bincount(a, count[b], len(members)).astype(np.int64)

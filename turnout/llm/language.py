@@ -8,7 +8,6 @@ switches between languages is labelled word by word.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import Counter
 from collections.abc import Sequence
@@ -16,10 +15,11 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,39}")  # letters with their signs; a longer run is read as several words
 SLOTS = 1 << 16
 CHAIN = 64  # words that are decoded together; a longer text is several chains
 UNKNOWN = "und"
@@ -27,7 +27,6 @@ UNKNOWN = "und"
 
 def parts(word: str) -> list[str]:
     """What a word is judged by."""
-    word = word[:40]
     framed = f"<{word}>"
     return [f"={word}", *(f"^{word[:n]}" for n in (1, 2, 3)), *(f"{word[-n:]}$" for n in (1, 2, 3)), *(framed[i : i + 3] for i in range(len(framed) - 2))]
 
@@ -85,14 +84,17 @@ class WordLanguages:
         both = ahead * back
         return both / both.sum(2, keepdims=True), changes
 
-    def fit(self, texts: Sequence[str], labels: Sequence[str], passes: int = 4, rate: float = 0.5, seed: int = 5) -> WordLanguages:
-        """Learn from texts of one language each, joined in pieces so that changes occur too."""
+    def fit(self, texts: Sequence[str], labels: Sequence[str], passes: int = 4, rate: float = 0.5, seed: int = 5, max_pieces: int = 4) -> WordLanguages:
+        """Learn from texts of one language each, joined in pieces so that changes occur too.
+
+        Of each text at most ``max_pieces`` pieces are taken at random; the lists of common words count all of it.
+        """
         rng, number = np.random.default_rng(seed), {x: i for i, x in enumerate(self.languages)}
         pieces, counts = [], [Counter() for _ in self.languages]
         for text, label in zip(texts, labels, strict=True):
             words = WORD.findall(text.lower())
             counts[number[label]].update(words)
-            for i in rng.permutation(range(0, len(words), CHAIN // 2))[:4]:
+            for i in rng.permutation(range(0, len(words), CHAIN // 2))[:max_pieces]:
                 pieces.append((words[i : i + CHAIN // 2], number[label]))
         self.common = [frozenset(w for w, _ in c.most_common(200)) for c in counts]
         slots = {w: self.slots(w) for w in {w for words, _ in pieces for w in words}}
@@ -138,13 +140,18 @@ class WordLanguages:
         return np.split(every, np.cumsum([len(w) for w in found])[:-1]) if found else []
 
 
-def fit_languages(docs: DataFrame, max_rows: int = 3000, max_bytes: int = 50_000, seed: int = 5) -> WordLanguages:
-    """Train on at most ``max_rows`` texts with a ``lang``, each of at most ``max_bytes``, chosen by a hash of ``doc_id``."""
+def fit_languages(docs: DataFrame, per_language: int = 750, max_bytes: int = 50_000, seed: int = 5, max_pieces: int = 4) -> WordLanguages:
+    """Train on at most ``per_language`` texts of each ``lang``, each of at most ``max_bytes``, chosen by a hash of ``doc_id``.
+
+    Every language with such a text is learned, however rare.  See :meth:`WordLanguages.fit` for ``max_pieces``.
+    """
     small = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") <= max_bytes))
-    chosen = small.select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_rows)
-    rows = small.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").limit(2 * max_rows).toPandas()  # max_rows ids
-    rows = rows.sort_values(["doc_id", "text"], kind="stable")
-    return WordLanguages(sorted(rows["lang"].unique())).fit(rows["text"].tolist(), rows["lang"].tolist())
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
+    chosen = small.select("doc_id", "lang").distinct().withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
+    texts = small.select("doc_id", "lang", F.col("text").alias("_text")).join(chosen.drop("_n"), ["doc_id", "lang"])
+    rows = texts.groupBy("doc_id", "lang").agg(F.min("_text").alias("text")).toPandas()
+    rows = rows.sort_values(["doc_id", "lang"], kind="stable")
+    return WordLanguages(sorted(rows["lang"].unique())).fit(rows["text"].tolist(), rows["lang"].tolist(), seed=seed, max_pieces=max_pieces)
 
 
 def predict_language(docs: DataFrame, model: WordLanguages, output: str = "language") -> DataFrame:

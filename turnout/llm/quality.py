@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK, WIDTH, STRIDE = 512, 8, 2
+CHUNK, WIDTH, STRIDE = 512, 8, 1
 SYMBOL = 4  # numbers that stand for a byte
 FILTERS = 32
 

@@ -204,13 +204,17 @@ def replace_personal_data(docs: DataFrame, key: str, output: str = "personal") -
     return docs.withColumn(output, rewrite("text")).withColumns({"text": F.col(output)["text"], output: F.col(output)["found"]})
 
 
+#: The setting that holds the key; Spark masks settings with "secret" in their name in its event log and in ``SET``.
+KEY_SETTING = "turnout.surrogate.secret"
+
+
 def session_key(spark: SparkSession) -> str:
-    """The secret key set as ``turnout.surrogate.key``; without it, a new one for this session.
+    """The key set as ``turnout.surrogate.secret``; without it, a new one for this session.
 
     With a new key surrogates agree within the session only, and nobody can undo them later.
     """
-    key = spark.conf.get("turnout.surrogate.key", None)
+    key = spark.conf.get(KEY_SETTING, None)
     if not key:
         key = secrets.token_hex(32)
-        spark.conf.set("turnout.surrogate.key", key)
+        spark.conf.set(KEY_SETTING, key)
     return key
