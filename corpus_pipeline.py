@@ -59,7 +59,7 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def anonymise(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Replace personal data by surrogates under the key in ``turnout.surrogate.key``."""
+    """Replace personal data by surrogates under the key in ``turnout.surrogate.secret``."""
     modest_batches(spark)
     found = fresh(docs, "personal")
     return retexted(docs, surrogates.replace_personal_data(docs, surrogates.session_key(spark), output=found))
