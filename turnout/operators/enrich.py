@@ -392,3 +392,41 @@ def geo_cardinality(events: DataFrame) -> DataFrame:
         F.count_distinct(F.struct(F.col("group.country"))).alias("countries"),
         F.count_distinct(F.struct(F.col("group.city"))).alias("cities"),
     )
+
+
+# ---------------------------------------------------------------- refreshing stored groups
+
+
+def refreshed_groups(groups: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The group table with each group as its latest good upstream document tells it.
+
+    A document counts if it was fetched for the group's urlname and has its id.  It replaces the whole
+    row but for ``events_extract``; groups without one stay as they are.
+    """
+    wanted = catalog.join(groups.select(F.col("id").alias("_id"), "urlname"), "urlname")
+    good = parse_group_payloads(wanted).where(F.col("ok") & (F.col("group.id") == F.col("_id")))
+    latest = good.groupBy("_id").agg(F.max_by("group", "fetched_at").alias("_new"))
+    joined = groups.join(latest, F.col("id") == F.col("_id"), "left")
+    known = F.col("_new").isNotNull()
+    return joined.select(*(F.when(known, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in GROUP_COLUMNS else c for c in groups.columns))
+
+
+def with_current_group(events: DataFrame, groups: DataFrame) -> DataFrame:
+    """Events with the stored group's row as their ``group``, and ``_stale``: whether it differed.  Events of unknown groups stay."""
+    fields = events.schema["group"].dataType.names
+    current = groups.select(F.col("id").alias("_id"), F.struct(*fields).alias("_current"))
+    joined = events.join(current, F.col("group.id") == F.col("_id"), "left")
+    stale = F.col("_current").isNotNull() & ~F.col("group").eqNullSafe(F.col("_current"))
+    return joined.withColumn("_stale", stale).withColumn("group", F.coalesce("_current", "group")).drop("_id", "_current")
+
+
+def refresh_report(before: DataFrame, after: DataFrame, events: DataFrame) -> DataFrame:
+    """Groups that changed or had stale copies in ``events`` (as marked by :func:`with_current_group`), with what changed."""
+    differs = [F.when(~F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}")), F.lit(c)) for c in before.columns]
+    copies = events.where("_stale").groupBy(F.col("group.id").alias("id")).agg(F.count(F.lit(1)).alias("events_updated"))
+    both = before.alias("b").join(after.alias("a"), F.col("b.id") == F.col("a.id")).select(
+        F.col("b.id").alias("id"), F.array_sort(F.array_compact(F.array(*differs))).alias("changed"),
+        F.col("b.members").alias("members_before"), F.col("a.members").alias("members_after"),
+    )
+    counted = both.join(copies, "id", "left").withColumn("events_updated", F.coalesce("events_updated", F.lit(0)))
+    return counted.where((F.size("changed") > 0) | (F.col("events_updated") > 0))

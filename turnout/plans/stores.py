@@ -355,3 +355,13 @@ def parse_past_event_payloads(spark: SparkSession, base: str) -> DataFrame:
 def load_inferred(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Append the landed feed documents to the table of documents at ``table``, by default a new one, and report its fields."""
     return append_documents(read_table(spark, base, "feed_lines"), table or work_path(spark, "feed_documents"))
+
+
+def refresh_stored_groups(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Refresh stored groups from upstream, carry them into the copies that events hold, and report what changed."""
+    out = out or work_path(spark, "refresh_stored_groups")
+    groups, events = read_table(spark, base, "group_store"), read_table(spark, base, "event_store")
+    current = _stored(enrich.refreshed_groups(groups, read_table(spark, base, "group_catalog")), out, "group_store")
+    marked = enrich.with_current_group(events, current)
+    write_table(marked.drop("_stale"), table_path(out, "event_store"))
+    return enrich.refresh_report(groups, current, marked)
