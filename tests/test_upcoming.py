@@ -3,11 +3,13 @@
 import math
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute import load
 from tests.conftest import data_dir
+from turnout.operators.upcoming import best_events, recommend_events
 from turnout.operators.upcoming import event_clashes as clashes
 from turnout.plans import advice, live, stores
 from turnout.session import work_path
@@ -83,6 +85,41 @@ def test_recommendations(spark):
     assert len(got) == len(want) > 0 and {tuple(r) for r in got} == want
 
 
+def test_recommendations_across_blocks(spark):
+    topics = {g: [f"t{t}" for t in range(6) if (g * 7 + t * t) % 3] for g in range(12)}
+    rows, mine, seen = [], defaultdict(set), set()
+    for i, (m, g) in enumerate((m, g) for m in range(9) for g in range(12) if (m * 5 + g * 3) % 4 == 0 or m == 0):
+        event, response = f"e{(m + g) % 40:02}", "yes" if (m + g) % 5 else "no"
+        rows.append((i, i, response, (event,), (m,), (g, f" city{g % 3} ", "nl", [(t,) for t in topics[g]])))
+        seen.add((m, event))
+        if response == "yes":
+            mine[m].add(g)
+    feed = spark.createDataFrame(rows, """rsvp_id long, mtime long, response string, event struct<event_id: string>, member struct<member_id: long>,
+        group struct<group_id: long, group_city: string, group_country: string, group_topics: array<struct<urlkey: string>>>""")
+    known = {r[5][0] for r in rows}
+    made = [(f"e{i:02}", i % 4, (i % 12,)) for i in range(40)]
+    events = spark.createDataFrame(made, "id string, time long, group struct<id: long>")
+    want = set()
+    for m, groups in mine.items():
+        near = [(time, e, g) for e, time, (g,) in made if g in known and g % 3 in {h % 3 for h in groups} and (m, e) not in seen]
+        best = sorted((-sum(len(set(topics[h]) & set(topics[g])) for h in groups), time, e) for time, e, g in near)
+        want |= {(m, i + 1, e, -score) for i, (score, _, e) in enumerate([b for b in best if b[0]][:4])}
+    got = recommend_events(feed, feed.limit(0), events, 0, first=4, member_rows=3, event_rows=7).collect()
+    assert len(got) == len(want) > 9 and {tuple(r) for r in got} == want
+
+
+def test_a_block_of_events_returns_only_the_best():
+    n = 100
+    events = pd.DataFrame({"position": range(n), "time": [i % 7 for i in range(n)], "event_id": [f"{i:03}" for i in range(n)], "topics": [["a", "b"][: 1 + i % 2] for i in range(n)]})
+    members = pd.DataFrame({"member_id": range(5), "topic": [["b", "c"]] * 5, "weight": [[2, 9]] * 5, "start": [[0, 60]] * 5, "end": [[49, 99]] * 5, "answered": [[7, 21]] * 4 + [None]})
+    best = sorted((i % 7, i) for i in range(1, n, 2) if not 50 <= i < 60)
+    for rows, width in ((1024, 2048), (2, 9)):
+        got = best_events(members, events, 3, rows, width)
+        assert (got["score"] == 2).all() and len(got) == 15
+        for m, own in got.groupby("member_id"):
+            assert [int(e) for e in own["event_id"]] == [i for _, i in best if m == 4 or i not in (7, 21)][:3]
+
+
 def test_headcounts_and_a_second_run(spark):
     rows = defaultdict(list)
     for r, live_ in answers(BASE):

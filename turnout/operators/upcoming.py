@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.functions.ranking import with_positions
+from turnout.session import work_root
+
 EARTH_KM = 6371.0
 
 
@@ -52,12 +57,15 @@ def event_clashes(events: DataFrame, start_ms: int, hours: float = 3, km: float
     )
 
 
-def recommend_events(feed: DataFrame, stored: DataFrame, events: DataFrame, start_ms: int, first: int = 10) -> DataFrame:
+def recommend_events(
+    feed: DataFrame, stored: DataFrame, events: DataFrame, start_ms: int, first: int = 10, member_rows: int = 8192, event_rows: int = 16384
+) -> DataFrame:
     """For each member the ``first`` events from ``start_ms`` on that best match the topics of the groups they attend.
 
     Events of groups in the cities of the member's own groups count, but for those the member has
-    answered.  A member's groups become weights of topics per city first, which meet only groups of
-    that city with the same topic; groups that share nothing are never paired.
+    answered.  Events lie in blocks, city by city, and members meet only the blocks of their cities.
+    A block scores its events for up to about ``member_rows`` members at once and returns no more than
+    the best of each member, so that pairs of members and events are never stored.
     """
     rows = [
         df.where("group.group_id is not null and member.member_id is not null").select(
@@ -71,19 +79,73 @@ def recommend_events(feed: DataFrame, stored: DataFrame, events: DataFrame, star
         for df, live in ((feed, True), (stored, False))
     ]
     answers = rows[0].union(rows[1])
-    groups = answers.groupBy("group_id").agg(F.max_by("about", F.struct("mtime", "rsvp_id", "live")).alias("about")).select("group_id", "about.*")
-    topics = groups.select("group_id", "city", "country", F.explode("topics").alias("topic"))
-    attended = answers.where("response = 'yes'").select("member_id", "group_id").distinct()
+    work_root(events.sparkSession)
+    groups = answers.groupBy("group_id").agg(F.max_by("about", F.struct("mtime", "rsvp_id", "live")).alias("about")).select("group_id", "about.*").checkpoint()
+    attended = answers.where("response = 'yes'").select("member_id", "group_id").distinct().join(groups, "group_id")
+
     upcoming = events.where(F.col("time") >= start_ms).select(F.col("group.id").alias("group_id"), F.col("id").alias("event_id"), "time")
+    offered = upcoming.join(groups.where("city is not null and country is not null and size(topics) > 0"), "group_id")
+    placed = with_positions(offered, [F.col(c) for c in ("city", "country", "time", "event_id")])
+    placed = placed.withColumn("block", F.floor(F.col("position") / event_rows).cast("int"))
+    spans = placed.groupBy("city", "country", "block").agg(F.min("position").alias("start"), F.max("position").alias("end"))
 
-    weights = attended.join(topics, "group_id").groupBy("member_id", "topic").agg(F.count(F.lit(1)).alias("weight"))
-    cities = attended.join(groups, "group_id").where("city is not null and country is not null").select("member_id", "city", "country").distinct()
-    offered = topics.join(upcoming.select("group_id").distinct(), "group_id", "left_semi")
-    scores = (
-        weights.join(cities, "member_id").join(offered, ["city", "country", "topic"])
-        .groupBy("member_id", "group_id").agg(F.sum("weight").alias("score"))
-    )
-    answered = answers.select("member_id", "event_id").distinct()
+    topics = attended.select("member_id", F.explode("topics").alias("topic")).groupBy("member_id", "topic").agg(F.count(F.lit(1)).alias("weight"))
+    wishes = topics.groupBy("member_id").agg(F.collect_list(F.struct("topic", "weight")).alias("t")).select("member_id", "t.topic", "t.weight").checkpoint()
+    parts = 1 + wishes.count() // member_rows
+    near = attended.select("member_id", "city", "country").distinct().join(spans, ["city", "country"])
+    near = near.groupBy("member_id", "block").agg(F.collect_list(F.struct("start", "end")).alias("s")).select("member_id", "block", "s.start", "s.end")
+    answered = answers.select("member_id", "event_id").distinct().join(placed.select("event_id", "position", "block"), "event_id")
+    answered = answered.groupBy("member_id", "block").agg(F.collect_list("position").alias("answered"))
+    part = F.pmod(F.xxhash64("member_id"), F.lit(parts)).cast("int").alias("part")
+    members = near.join(answered, ["member_id", "block"], "left").join(wishes, "member_id").select("*", part)
+    shown = placed.select(F.col("block").alias("shelf"), "position", "time", "event_id", "topics", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+
+    def best(members: pd.DataFrame, events: pd.DataFrame) -> pd.DataFrame:
+        return best_events(members, events, first)
+
+    found = members.groupBy("block", "part").cogroup(shown.groupBy("shelf", "part")).applyInPandas(best, "member_id long, time long, event_id string, score long")
     order = Window.partitionBy("member_id").orderBy(F.desc("score"), "time", "event_id")
-    ranked = scores.join(upcoming, "group_id").join(answered, ["member_id", "event_id"], "left_anti").withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= first).select("member_id", "rank", "event_id", "score")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= first).select("member_id", "rank", "event_id", "score")
+
+
+def best_events(members: pd.DataFrame, events: pd.DataFrame, first: int, rows: int = 1024, width: int = 2048) -> pd.DataFrame:
+    """The ``first`` events of a block for each member, of those with a score above zero that the member has not answered.
+
+    A member's ``start`` and ``end`` are the positions between which the events of their cities lie.
+    """
+    events = events.sort_values(["time", "event_id"], na_position="first").assign(turn=np.arange(len(events))).sort_values("position")
+    position, turn = events["position"].to_numpy(), events["turn"].to_numpy()
+    sizes = events["topics"].map(len).to_numpy()
+    code, names = pd.factorize(np.concatenate([np.zeros(0, object), *events["topics"]]))
+    names, until = pd.Index(names), np.cumsum(sizes)
+    found = [np.zeros((3, 0), np.int64)]
+    for at in range(0, len(members) if len(events) else 0, rows):
+        some = members.iloc[at : at + rows]
+        wish, owner = names.get_indexer(np.concatenate(list(some["topic"]))), np.repeat(np.arange(len(some)), some["topic"].map(len))
+        weight = np.zeros((len(some), len(names)))
+        weight[owner[wish >= 0], wish[wish >= 0]] = np.concatenate(list(some["weight"]))[wish >= 0]
+        seen = [np.zeros(0, np.int64) if x is None or np.ndim(x) == 0 else x for x in some["answered"]]
+        by, seen = np.repeat(np.arange(len(some)), [len(x) for x in seen]), np.searchsorted(position, np.concatenate(seen)).astype(np.int64)
+        spans = pd.DataFrame({"start": np.concatenate(list(some["start"])), "end": np.concatenate(list(some["end"])), "member": np.repeat(np.arange(len(some)), some["start"].map(len))})
+        for (start, end), own in spans.groupby(["start", "end"])["member"]:
+            own, low, high = np.sort(own.to_numpy()), *np.searchsorted(position, [start, end + 1])
+            for left in range(low, high, width):
+                right = min(left + width, high)
+                inside = code[until[left] - sizes[left] : until[right - 1]]
+                used, local = np.unique(inside, return_inverse=True)
+                has = np.zeros((len(used), right - left))
+                has[local, np.repeat(np.arange(right - left), sizes[left:right])] = 1
+                score = weight[np.ix_(own, used)] @ has
+                hit = (seen >= left) & (seen < right) & np.isin(by, own)
+                score[np.searchsorted(own, by[hit]), seen[hit] - left] = 0
+                key = np.where(score > 0, score * len(events) - turn[left:right], -np.inf)  # earlier events first among equal scores
+                top = np.argpartition(key, -first, axis=1)[:, -first:] if first < right - left else np.arange(right - left) + np.zeros((len(own), 1), np.int64)
+                points = np.take_along_axis(score, top, axis=1)
+                i, j = np.nonzero(points)
+                found.append(np.stack([at + own[i], left + top[i, j], points[i, j].astype(np.int64)]))
+    member, event, score = np.concatenate(found, axis=1)
+    order = np.lexsort([turn[event], -score, member])
+    member, event, score = member[order], event[order], score[order]
+    kept = np.arange(len(member)) - np.searchsorted(member, member) < first
+    chosen = events.iloc[event[kept]]
+    return pd.DataFrame({"member_id": members["member_id"].to_numpy()[member[kept]], "time": chosen["time"].to_numpy(), "event_id": chosen["event_id"].to_numpy(), "score": score[kept]})
