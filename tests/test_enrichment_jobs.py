@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from tests.conftest import data_dir
-from turnout.operators import activity
+from turnout.operators import activity, enrich
 from turnout.plans import live, models, stores
 from turnout.session import work_path
 
@@ -153,3 +153,22 @@ def test_hour_windows_count_every_minute(spark):
     found = activity.hour_window_counts(spark.createDataFrame(rows, schema), min_responses=1)
     found = found.withColumn("end", F.unix_seconds("window_end") / 60)
     assert {(r.event_id, int(r.end)): (r.responses, r.name) for r in found.collect()} == expected
+
+
+def test_purging_few_orphans_shuffles_no_rsvps(spark):
+    made = spark.range(20_000).select(
+        F.col("id").alias("rsvp_id"), F.struct(F.format_string("e%d", F.col("id") % 100).alias("event_id"), F.sha2(F.col("id").cast("string"), 512).alias("event_name")).alias("event"),
+        F.when(F.col("id") > 50, "Mon").alias("week_day"),
+    )
+    path, limit = work_path(spark, "many-rsvps"), "spark.sql.autoBroadcastJoinThreshold"
+    made.write.parquet(path)
+    events = spark.range(50).select(F.format_string("e%d", "id").alias("id"))
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "50000")  # far less than the table
+    try:
+        kept, removed = enrich.purge_orphans(spark.read.parquet(path), events, spark.createDataFrame([("e49",)], "requested_id string"))
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (kept, removed)]
+        assert {r.rsvp_id % 100 for r in removed.collect()} == {50} and removed.count() == 200 and kept.count() == 19_800
+    finally:
+        spark.conf.set(limit, before)
+    assert not any("Exchange hashpartitioning" in plan for plan in plans)
