@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from turnout.operators import prediction
+from turnout.operators.tables import feed_message_to_stored, store_messages
 from turnout.plans import live, models, stores
 from turnout.schemas import ENRICHMENT_FIELDS
 from turnout.session import work_path
@@ -121,3 +122,24 @@ def test_training_csv_keeps_every_text(spark):
     path = work_path(spark, "csv")
     prediction.write_training_csv(rows, path)
     assert sorted(prediction.load_training_csv(spark, path).collect(), key=str) == sorted(rows.collect(), key=str)
+
+
+def test_a_merge_by_day_moves_whole_rows_once(spark):
+    rows = "rsvp_id long, mtime long, response string, group struct<group_id: long, group_lat: double, group_lon: double>"
+    day = 86_400_000
+    group = (1, 0.5, 0.5)
+    feed = [(1, day, "late", group), (1, 5, "early", group), (2, 7, "copy", group), (2, 7, "copy", group), (3, 9, "no group", None), (None, 8, "no id", group)]
+    stored = [(1, 3 * day, "replaced", group), (3, 6, "kept", group), (4, day + 1, "kept", group), (4, day + 1, "kept twice", group)]
+
+    def table(made):
+        empty = {c: F.lit(None).cast("string") for c in ("guests", "visibility", "event", "member", "venue")}
+        return spark.createDataFrame(made, rows).withColumns(empty)
+
+    store = feed_message_to_stored(table(stored))
+    by = F.floor(F.col("mtime") / day).alias("day")
+    for slice_rows in (1, 100):
+        merged = store_messages(store, table(feed), by, slice_rows)
+        want = {(1, 1, "late"), (2, 0, "copy"), (None, 0, "no id"), (3, 0, "kept"), (4, 1, "kept"), (4, 1, "kept twice")}
+        got = [tuple(r) for r in merged.select("rsvp_id", "day", "response").collect()]
+        assert set(got) == want and len(got) == len(want)
+        assert merged.drop("day").exceptAll(store_messages(store, table(feed))).count() == 0
