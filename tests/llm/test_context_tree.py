@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter
 from functools import cache
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, odd_rows, words
-from turnout.llm.context_tree import log_gamma, score_texts
+from turnout.llm.context_tree import log_gamma, score_texts, text_keys
 
 
 def plain_scores(texts, train, depth):
@@ -90,3 +91,13 @@ def test_nothing_to_learn_from(spark):
 def test_log_gamma():
     x = np.array([0.5, 1, 1.5, 7, 100.5, 1e7])
     assert np.allclose(log_gamma(x), [math.lgamma(v) for v in x], rtol=1e-12, atol=1e-9)
+
+
+def test_keys_of_long_texts_take_little_memory():
+    text = np.random.default_rng(1).choice(np.frombuffer(b"abcdefgh ", np.uint8), 1 << 22).tobytes()
+    tracemalloc.start()
+    try:
+        assert sum(count.sum() for key, count in text_keys([text], 5) if key[0] >= 0) == len(text) + 1
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()

@@ -96,7 +96,8 @@ def tallied(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     """Distinct keys in order, with the sum of their counts."""
     key = np.concatenate([np.zeros(0, np.int64), *keys])
     order = np.argsort(key)
-    key, count = key[order], np.concatenate([np.zeros(0, np.int64), *counts])[order]
+    key = key[order]  # one column at a time: these are the largest arrays of a task
+    count = np.concatenate([np.zeros(0, np.int64), *counts])[order]
     first = np.flatnonzero(np.diff(key, prepend=key[:1] - 1))
     return key[first], np.add.reduceat(count, first) if len(first) else count
 
@@ -109,7 +110,7 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def text_keys(texts: list[bytes], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct keys of texts and how often each occurs, block by block."""
-    for keys, _, _ in byte_keys(texts, depth):
+    for keys, _, _ in byte_keys(texts, depth, 1 << 19):
         yield distinct(keys)
     held, n = [], 0
     for text in texts:
@@ -200,7 +201,7 @@ class Root:
         return np.where(np.isnan(p), 0.5, p)
 
 
-def score_texts(docs: DataFrame, learn: Column, depth: int = 5, chunk_bytes: int = 32 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, depth: int = 5, chunk_bytes: int = 16 << 20) -> DataFrame:
     """Log10 probability of every text under a context tree learned from those where ``learn`` is true.
 
     Takes ``doc_id`` and ``text``.  Upper-case ASCII letters count as lower-case ones; a null text is
@@ -274,11 +275,11 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = 5, chunk_bytes: int
     def scored(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         order = np.argsort(answers["key"].to_numpy())
         key, value = answers["key"].to_numpy()[order], answers["value"].to_numpy()[order]
-        own = [lowered(t) for t in group["text"]]
-        score, rows = np.zeros(len(own)), []
-        for keys, starts, owners in byte_keys(own, depth):
+        del order, answers
+        score, rows = np.zeros(len(group)), []
+        for keys, starts, owners in byte_keys(map(lowered, group["text"]), depth, 1 << 19):
             np.add.at(score, owners, summed(keys, starts, key, value, depth))
-        for text in own:
+        for text in map(lowered, group["text"]):
             n = known = base = 0
             for keys in word_keys(text):
                 count = value[np.searchsorted(key, keys)]
