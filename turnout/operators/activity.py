@@ -298,46 +298,98 @@ def minute_counts(feed: DataFrame) -> DataFrame:
     )
 
 
-def hour_window_counts(minutes: DataFrame, window_minutes: int = 60, min_responses: int = 0) -> DataFrame:
+def hour_window_runs(minutes: DataFrame, window_minutes: int = 60, min_responses: int = 0) -> DataFrame:
     """Rolls minute counts up into hour windows starting at every whole minute.
 
     A window touches at most two clock hours, so each minute is sent only to
     its own hour and the one before.  There an event has at most two hours of
     minutes, from which all windows that start in the hour are counted; an hour
-    that can't exceed ``min_responses`` is dropped before that.  Windows with
-    more than ``min_responses`` responses are returned.
+    that can't exceed ``min_responses`` is dropped before that.
+
+    A count only changes where a minute enters or leaves the window.  So one row
+    stands for all windows that start in the minutes ``[start, stop)`` and hold
+    the same messages.  Those with more than ``min_responses`` are returned.
     """
     hour = F.floor(F.col("minute") / window_minutes)
     minute = F.struct("minute", "responses", "first")
+    begin = F.col("hour") * window_minutes
     hours = (
         minutes.select("event_id", minute.alias("m"), F.explode(F.array(hour - 1, hour)).alias("hour"))
         .groupBy("event_id", "hour")
         .agg(F.sum("m.responses").alias("total"), F.collect_list("m").alias("minutes"))
         .where(F.col("total") > min_responses)
+        .select("event_id", "minutes", begin.alias("begin"), (begin + window_minutes).alias("end"))
     )
-    start = F.col("hour") * window_minutes
+    enters = F.transform("minutes", lambda m: m["minute"] - window_minutes + 1)
+    leaves = F.transform("minutes", lambda m: m["minute"] + 1)
+    changes = F.filter(F.concat(enters, leaves), lambda s: (s > F.col("begin")) & (s < F.col("end")))
+    bounds = F.array_sort(F.array_distinct(F.concat(F.array("begin", "end"), changes)))
+    n_runs = F.size("bounds") - 1
+    run = F.explode(F.arrays_zip(F.slice("bounds", 1, n_runs).alias("start"), F.slice("bounds", 2, n_runs).alias("stop")))
     inside = F.filter("minutes", lambda m: m["minute"].between(F.col("start"), F.col("start") + window_minutes - 1))
-    windows = (
-        hours.select("event_id", "minutes", F.explode(F.sequence(start, start + window_minutes - 1)).alias("start"))
-        .select("event_id", "start", inside.alias("inside"))
+    return (
+        hours.withColumn("bounds", bounds)
+        .select("event_id", "minutes", run.alias("run"))
+        .select("event_id", "minutes", "run.start", "run.stop")
+        .select("event_id", "start", "stop", inside.alias("inside"))
         .withColumn("responses", F.aggregate("inside", F.lit(0).cast("bigint"), lambda n, m: n + m["responses"]))
         .where(F.col("responses") > min_responses)
         .withColumn("first", F.array_min(F.transform("inside", lambda m: m["first"])))
+        .select("event_id", "start", "stop", "first.name", "first.time", "first.country", "responses")
     )
-    return windows.select(
+
+
+def _each_window(runs: DataFrame, window_minutes: int) -> DataFrame:
+    """One row per window of each run, with its ``window_end``."""
+    start = F.explode(F.sequence(F.col("start"), F.col("stop") - 1))
+    return runs.withColumn("start", start).select(
         F.timestamp_millis((F.col("start") + window_minutes) * 60_000).alias("window_end"),
-        "event_id", "first.name", "first.time", "first.country", "responses",
+        "event_id", "name", "time", "country", "responses",
     )
 
 
-def trending(feed: DataFrame, n: int = 5, window_minutes: int = 60) -> DataFrame:
-    """Top ``n`` events per hour window (sliding by a minute) and country."""
-    counts = hour_window_counts(minute_counts(feed), window_minutes, min_responses=1)
-    return rank_events(counts, ["window_end", "country"], n).select(
+def hour_window_counts(minutes: DataFrame, window_minutes: int = 60, min_responses: int = 0) -> DataFrame:
+    """Every hour window of each event with more than ``min_responses`` responses."""
+    return _each_window(hour_window_runs(minutes, window_minutes, min_responses), window_minutes)
+
+
+def _blocks(start: Column, stop: Column, longest: int) -> Column:
+    """The fewest blocks that make up ``[start, stop)``, each 1, 2, 4, ... long and starting at a multiple of its length.
+
+    Of one length there are at most two: one at the front and one at the back,
+    where a block of twice the length would stick out.
+    """
+    blocks, size = [], 1
+    while size <= longest:
+        front, back = F.ceil(start / size) * size, (F.floor(stop / size) - 1) * size
+        for at, odd in ((front, size), (back, 0)):
+            fits = (at >= start) & (at + size <= stop) & (F.pmod(at, F.lit(2 * size)) == odd)
+            blocks.append(F.when(fits, F.struct(at.alias("start"), (at + size).alias("stop"))))
+        size *= 2
+    return F.array_compact(F.array(*blocks))
+
+
+def rank_windows(runs: DataFrame, n: int = 5, window_minutes: int = 60) -> DataFrame:
+    """Top ``n`` events per hour window and country, from :func:`hour_window_runs`.
+
+    An event among the first ``n`` of a window is also among the first ``n`` of
+    the block of windows it is counted in.  So blocks are ranked first, and only
+    their first ``n`` events are copied into single windows: what is sorted
+    grows with the messages, not with the windows that each of them is in.
+    """
+    block = F.explode(_blocks(F.col("start"), F.col("stop"), window_minutes))
+    blocks = runs.withColumn("block", block).withColumns({"start": F.col("block.start"), "stop": F.col("block.stop")})
+    leaders = rank_events(blocks, ["start", "stop", "country"], n)
+    return rank_events(_each_window(leaders, window_minutes), ["window_end", "country"], n).select(
         "window_end", "country", "rank", "event_id", "name", "time", "responses"
     )
 
 
+def trending(feed: DataFrame, n: int = 5, window_minutes: int = 60) -> DataFrame:
+    """Top ``n`` events per hour window (sliding by a minute) and country."""
+    return rank_windows(hour_window_runs(minute_counts(feed), window_minutes, min_responses=1), n, window_minutes)
+
+
 def latest_trending(ranked: DataFrame) -> DataFrame:
     """Each country's list from the last window in which it appeared."""
     last = ranked.groupBy(F.col("country").alias("_country")).agg(F.max("window_end").alias("_last"))
