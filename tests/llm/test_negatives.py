@@ -44,6 +44,12 @@ def test_equals_brute_force(spark, rows, anchor_rows, cell_rows):
     assert len(found) == len(set(found)) > 100
 
 
+def test_some_columns_alone_can_be_read(spark, rows):
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = mine_negatives(df, F.col("vec_id") % 5 == 0)
+    assert found.count() == found.select("anchor_id").count() == len(plain(rows, lambda i: i % 5 == 0))
+
+
 def test_empty_table_and_too_large_scores(spark):
     schema = "vec_id long, embedding array<float>, label int"
     assert mine_negatives(spark.createDataFrame([], schema), F.col("vec_id") % 5 == 0).count() == 0

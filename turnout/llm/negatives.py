@@ -99,9 +99,14 @@ def mine_negatives(
     across, down = -(-(n_anchors or 1) // anchor_rows), -(-(n or 1) // cell_rows)
 
     def dealt(table: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        """Each row in its own block, once for every block of the other side."""
+        """Each row in its own block, once for every block of the other side.
+
+        Both sides come from one table.  Columns get their names anew, so that Spark tells the sides
+        apart and drops none of them when a query reads only some columns of the result.
+        """
         block = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own)
-        return table.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+        columns = [F.col(c).alias(c) for c in table.columns]
+        return table.select(*columns, block, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     def met(anchors: DataFrame, work, schema: str) -> DataFrame:
         """``work(anchors, rows, scores)`` for every block of anchors and of rows, both in order of ``vec_id``."""
