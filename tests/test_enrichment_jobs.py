@@ -172,3 +172,39 @@ def test_purging_few_orphans_shuffles_no_rsvps(spark):
     finally:
         spark.conf.set(limit, before)
     assert not any("Exchange hashpartitioning" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("kind", ["groups", "events"])
+def test_only_fetched_documents_are_decoded(spark, kind):
+    base = data_dir("sf0.001")
+    rsvps, groups, events, group_catalog, event_catalog = (
+        spark.read.parquet(f"{base}/{name}.parquet")
+        for name in ("rsvp_feed", "group_store", "event_store", "group_catalog", "event_catalog")
+    )
+    if kind == "groups":
+        found = enrich.discover_groups(rsvps, groups, group_catalog, match_id=True)
+    else:
+        found = enrich.fetch_rsvp_events(rsvps, events, groups, event_catalog)
+    plan = found._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "parsejson" in plan.replace("_", "")
+    # A filter or join that decodes would do so for every document of the catalogue.
+    assert not [step for step in plan.splitlines() if step.lstrip(" :+-").startswith(("filter", "join")) and "variant" in step]
+
+
+def test_latest_good_group_document_counts(spark):
+    rsvps = spark.createDataFrame(
+        [(1, (7, "chess")), (2, (8, "go")), (3, (9, "bridge")), (4, (None, "chess")), (5, None)], "rsvp_id BIGINT, group STRUCT<group_id: BIGINT, group_urlname: STRING>"
+    )
+    # Made-up fetches: an error page after good documents, a document of another group, and one that never decodes.
+    catalog = spark.createDataFrame(
+        [
+            ("chess", 1, '{"id": 7, "name": "old"}'), ("chess", 2, '{"id": 7, "name": "new"}'), ("chess", 3, "<html>"),
+            ("go", 1, '{"id": 8, "name": "go"}'), ("go", 2, '{"id": 70, "name": "other"}'), ("bridge", 1, "<html>"),
+        ],
+        "urlname STRING, fetched_at INT, payload STRING",
+    ).withColumn("fetched_at", F.timestamp_seconds("fetched_at"))
+    stored = spark.read.parquet(f"{data_dir('sf0.001')}/group_store.parquet").limit(0)
+    by_id = enrich.discover_groups(rsvps, stored, catalog, match_id=True)
+    assert {(g.id, g.name) for g in by_id.collect()} == {(7, "new"), (8, "go")}
+    by_name = enrich.discover_groups(rsvps, stored, catalog)
+    assert {(g.id, g.name) for g in by_name.collect()} == {(7, "new"), (70, "other")}

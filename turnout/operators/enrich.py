ingest_and_enrich_stream: decode only fetched documents

Symptom: the job decoded the whole group and event catalogues, and the documents it needed a second time. It also moved whole messages to find the newest of each RSVP, and joined the enrichment with the whole RSVP table.
Evidence: the filter for good documents moved ahead of the join with the missing groups and events. Over 0.08 GB the job took 864 JVM CPU seconds a GB, shuffled 363 MB and read 1,656,810 rows.
Fix: pick good documents while the latest is chosen, after the join. Keep only the ids that enrichment uses of each message, patch new RSVPs before they are merged into the table, and skip a second look for stored groups where ids must match.
Effect: at 1 GB of input CPU 1355 -> 873 s, shuffle 3.37 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 3.91 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 448 -> 143 MB; at 6 GB of input CPU 4689 -> 3130 s, shuffle 21.86 -> 19.52 GB, spill 0.00 -> 0.00 GB, read 39.76 -> 23.75 GB, longest task 52 -> 20 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 1262 -> 956 s, shuffle 3.35 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 3.90 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 448 -> 143 MB.

@@ -91,16 +91,19 @@ def discover_groups(rsvps: DataFrame, groups: DataFrame, catalog: DataFrame, mat
     falls back to an earlier good fetch.  With ``match_id`` it must also carry
     the referenced id.  Stored groups are never refreshed.  Returns group
     document rows with ``group_location`` and a null ``events_extract``.
+
+    Good documents are told apart while the latest is picked: a filter before
+    that would move ahead of the join and decode the whole catalogue.
     """
     refs = referenced_groups(rsvps)
     missing = refs.join(groups.select(F.col("id").alias("ref_id")), "ref_id", "left_anti")
-    fetched = parse_group_payloads(catalog.join(missing, F.col("urlname") == F.col("ref_urlname"))).where(F.col("ok") & F.col("group.id").isNotNull())
-    if match_id:
-        fetched = fetched.where(F.col("ref_id") == F.col("group.id"))
-    flat = fetched.select("ref_id", "ref_urlname", "fetched_at", "group.*")
-    found = latest_per_key(flat, ["ref_id", "ref_urlname"], ["fetched_at"]).select(*GROUP_COLUMNS)
-    found = found.join(groups.select("id"), "id", "left_anti").dropDuplicates(["id"])
-    return found.withColumn(
+    fetched = parse_group_payloads(catalog.join(missing, F.col("urlname") == F.col("ref_urlname")))
+    good = F.col("ok") & (F.col("ref_id") == F.col("group.id") if match_id else F.col("group.id").isNotNull())
+    flat = fetched.select("ref_id", "ref_urlname", "fetched_at", F.coalesce(good, F.lit(False)).alias("_good"), "group.*")
+    found = latest_per_key(flat, ["ref_id", "ref_urlname"], ["_good", "fetched_at"]).where("_good").select(*GROUP_COLUMNS)
+    if not match_id:  # else the id is one of those that are missing
+        found = found.join(groups.select("id"), "id", "left_anti")
+    return found.dropDuplicates(["id"]).withColumn(
         "group_location", F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"))
     ).withColumn("events_extract", F.lit(None).cast("int"))
 
@@ -185,13 +188,15 @@ def fetch_rsvp_events(rsvps: DataFrame, events: DataFrame, groups: DataFrame, ca
     """Events of RSVPs that are not stored, loaded upstream with the group that the RSVP names.
 
     As :func:`discover_events`, but the document's own stub group does not matter.
+    Only documents that the join found are decoded, so bad ones are left out after it, as in :func:`discover_groups`.
     """
     refs = rsvps.select(
         F.col("event.event_id").alias("_event"), F.col("group.group_urlname").alias("_urlname"), F.col("group.group_id").alias("_group")
     ).distinct()
     missing = refs.join(events.select(F.col("id").alias("_event")), "_event", "left_anti")
     fetched = catalog.join(missing, (F.col("requested_id") == F.col("_event")) & (F.col("urlname") == F.col("_urlname")))
-    found = parse_event_payloads(fetched).where(F.col("ok")).select("requested_id", "event", "_group")
+    first_good = F.first("event", ignorenulls=True).alias("event")
+    found = parse_event_payloads(fetched).groupBy("requested_id", "urlname", "_group").agg(first_good).where(F.col("event").isNotNull())
     return embed_group(found, groups, "_group").dropDuplicates(["id"])
 
 
